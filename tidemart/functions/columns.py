@@ -57,8 +57,11 @@ def day_diff(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Elapsed hours from ``start`` to ``end`` as a double (negative when end precedes start)."""
-    micros = F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))
+    """Elapsed hours from ``start`` to ``end`` as a double (negative when end precedes start).
+
+    On timestamp_ntz values the difference is wall-clock time, independent of the session zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
     return micros.cast("double") / F.lit(3_600_000_000.0)
 
 

@@ -378,18 +378,20 @@ QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY pa
   payment_type ASC NULLS FIRST, payment_installments ASC NULLS FIRST) = 1
 """
 
-STAGE_ORDER_REVIEWS_SQL = r"""
+# Lenient typing of one text column, in SQL: {c} is the column name.
+LENIENT_INT_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+       THEN TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS INTEGER) END"""
+LENIENT_TIMESTAMP_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'),
+       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?)?')
+       THEN TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS TIMESTAMP) END"""
+
+STAGE_ORDER_REVIEWS_SQL = f"""
 SELECT review_id, order_id,
-  CASE WHEN regexp_full_match(regexp_replace(review_score, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
-       THEN TRY_CAST(regexp_replace(review_score, '^\s+|\s+$', '', 'g') AS INTEGER) END AS review_score,
+  {LENIENT_INT_SQL.format(c="review_score")} AS review_score,
   replace(replace(review_comment_title, chr(0), ''), chr(1), '') AS review_comment_title,
   replace(replace(review_comment_message, chr(0), ''), chr(1), '') AS review_comment_message,
-  CASE WHEN regexp_full_match(regexp_replace(review_creation_date, '^\s+|\s+$', '', 'g'),
-       '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
-       THEN TRY_CAST(regexp_replace(review_creation_date, '^\s+|\s+$', '', 'g') AS TIMESTAMP) END AS review_creation_date,
-  CASE WHEN regexp_full_match(regexp_replace(review_answer_timestamp, '^\s+|\s+$', '', 'g'),
-       '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
-       THEN TRY_CAST(regexp_replace(review_answer_timestamp, '^\s+|\s+$', '', 'g') AS TIMESTAMP) END AS review_answer_timestamp
+  {LENIENT_TIMESTAMP_SQL.format(c="review_creation_date")} AS review_creation_date,
+  {LENIENT_TIMESTAMP_SQL.format(c="review_answer_timestamp")} AS review_answer_timestamp
 FROM order_reviews
 """
 
