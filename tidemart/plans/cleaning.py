@@ -26,6 +26,7 @@ from tidemart.functions.columns import (
 )
 from tidemart.operators.dedup import distinct_unique, keep_first_per_key
 from tidemart.operators.guards import guard_max_lengths, guard_not_null
+from tidemart.plans.sqltext import with_ctes
 from tidemart.sources.tables import RawTables, read_all, read_raw
 
 def zero_money():
@@ -425,3 +426,5 @@ def ctes(*names: str) -> list[tuple[str, str]]:
     for n in names:
         out.extend(CLEAN_CTES[n])
     return out
+
+CLEAN_ORDER_REVIEWS_FROM_RAW_SQL = with_ctes(ctes("clean_order_reviews"), "SELECT * FROM clean_order_reviews")
