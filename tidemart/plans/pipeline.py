@@ -22,6 +22,7 @@ from tidemart.operators.checks import null_counts, over_length_counts, repeated_
 from tidemart.plans import analytics, cleaning, measures, quality, reports, warehouse
 from tidemart.plans.cleaning import CleanTables
 from tidemart.session import warehouse_root
+from tidemart.sources import csv_ingest
 from tidemart.sources.lake import Lake
 from tidemart.sources.tables import RawTables, read_all
 
@@ -238,6 +239,85 @@ def refresh_from_staging(lake: Lake, raw: RawTables, staged_reviews: DataFrame |
     return published_counts(lake)
 
 
+def load_staging(lake: Lake, files: dict[str, str], reject_root: str | None = None) -> DataFrame:
+    """Loads the raw CSV files into the staging layer (typed reviews included); loaded/rejected counts."""
+    outcome = csv_ingest.ingest_files(lake.spark, files, reject_root or f"{lake.root}/_rejects/{lake.new_run()}")
+    run = lake.new_run()
+    paths = {name: lake.write("staging", name, df, run) for name, df in outcome.staging.items()}
+    paths[STAGED_REVIEWS] = lake.write("staging", STAGED_REVIEWS, outcome.staged_reviews, run)
+    lake.commit("staging", paths, run)
+    return outcome.counts
+
+
+STAGED_REVIEWS = "order_reviews_typed"
+
+
+def staging_tables(lake: Lake) -> tuple[RawTables, DataFrame]:
+    raw = RawTables(
+        orders=lake.table("staging", schemas.ORDERS.raw_name),
+        customers=lake.table("staging", schemas.CUSTOMERS.raw_name),
+        products=lake.table("staging", schemas.PRODUCTS.raw_name),
+        sellers=lake.table("staging", schemas.SELLERS.raw_name),
+        order_items=lake.table("staging", schemas.ORDER_ITEMS.raw_name),
+        order_payments=lake.table("staging", schemas.ORDER_PAYMENTS.raw_name),
+        order_reviews=lake.table("staging", schemas.ORDER_REVIEWS.raw_name),
+    )
+    return raw, lake.table("staging", STAGED_REVIEWS)
+
+
+def full_refresh(spark: SparkSession, files: dict[str, str], lake_root: str) -> DataFrame:
+    """Raw CSV files to reports: load, clean, measures, views, warehouse, reports, in that order.
+
+    Each stage publishes atomically and replaces its outputs, so rerunning after a stop or a
+    failure at any point ends with the same tables as one uninterrupted run. Returns the row
+    counts of the published clean, snapshot and warehouse tables.
+    """
+    lake = Lake(spark, lake_root)
+    load_staging(lake, files)
+    raw, staged = staging_tables(lake)
+    return refresh_from_staging(lake, raw, staged)
+
+
+def merge_batch(lake: Lake, batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
+    """Upserts a later batch of raw orders and items into the published core and warehouse.
+
+    Clean orders and items of the batch replace those with the same key; the batch's fact rows are
+    built against the stored dimensions and merged into the fact without renumbering existing
+    rows; the calendar is rebuilt to cover the merged orders. Returns the merged fact.
+    """
+    core = published_clean(lake)
+    new_orders = cleaning.clean_orders_table(batch_orders)
+    new_items = cleaning.clean_order_items_table(batch_items)
+    orders = core.orders.join(new_orders.select("order_id"), "order_id", "left_anti").unionByName(new_orders)
+    items = (
+        core.order_items.select(*measures.ITEM_COLUMNS)
+        .join(new_items.select("order_id", "order_item_id"), ["order_id", "order_item_id"], "left_anti")
+        .unionByName(new_items)
+    )
+    wh = published_warehouse(lake)
+    batch_clean = CleanTables(
+        orders=orders,
+        customers=core.customers,
+        products=core.products,
+        sellers=core.sellers,
+        order_items=new_items,
+        order_payments=core.order_payments,
+        order_reviews=core.order_reviews,
+    )
+    incoming = warehouse.fact_rows(batch_clean, wh.dim_customers, wh.dim_products, wh.dim_sellers)
+    merged = warehouse.merge_fact(wh.fact_order_items, incoming)
+    run = lake.new_run()
+    core_paths = {"orders": lake.write("core", "orders", orders, run), "order_items": lake.write("core", "order_items", items, run)}
+    fact_path = lake.write("mart", "fact_order_items", merged, run)
+    date_path = lake.write("mart", "dim_date", warehouse.date_dimension(lake.spark.read.parquet(core_paths["orders"])), run)
+    dup = repeated_keys(lake.spark.read.parquet(fact_path), ["order_id", "order_item_id"], "fact_order_items")
+    if dup.limit(1).count():
+        raise PublishError("fact_order_items: repeated (order_id, order_item_id) after merge: not published")
+    lake.commit("core", core_paths, run)
+    lake.commit("mart", {"fact_order_items": fact_path, "dim_date": date_path}, run)
+    return lake.table("mart", "fact_order_items")
+
+
 # --- jobs: (spark, folder of raw tables); outputs go to the lake of that folder --------------------------
 
 

@@ -162,6 +162,25 @@ def build_warehouse(clean: CleanTables) -> Warehouse:
     )
 
 
+def merge_fact(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upserts fact rows (without ``order_item_key``) into a keyed fact, keeping existing keys.
+
+    Rows of ``existing`` whose (order_id, order_item_id) is not incoming stay as they are. An
+    incoming row takes the key of the existing row it replaces; rows new to the fact are numbered
+    after the largest existing key, in natural-key order. Merging the same rows again changes
+    nothing.
+    """
+    natural = ["order_id", "order_item_id"]
+    kept = existing.join(incoming.select(*natural), natural, "left_anti")
+    old_keys = existing.select(*natural, "order_item_key")
+    matched = incoming.join(old_keys, natural, "inner")
+    fresh = incoming.join(old_keys.select(*natural), natural, "left_anti")
+    top = existing.agg(F.coalesce(F.max("order_item_key"), F.lit(0)).alias("_top")).collect()[0]["_top"]
+    numbered = with_dense_key(fresh, natural, "_local", "bigint")
+    numbered = numbered.withColumn("order_item_key", F.col("_local") + F.lit(int(top))).drop("_local")
+    return kept.select(*FACT_COLUMNS).unionByName(matched.select(*FACT_COLUMNS)).unionByName(numbered.select(*FACT_COLUMNS))
+
+
 def foreign_key_report(wh: Warehouse) -> DataFrame:
     """(dimension, missing_rows) for the fact's customer, product and seller keys."""
     f = wh.fact_order_items
