@@ -21,6 +21,7 @@ from tidemart import schemas
 from tidemart.operators.checks import null_counts, over_length_counts, repeated_keys, union_all
 from tidemart.plans import analytics, cleaning, measures, quality, reports, warehouse
 from tidemart.plans.cleaning import CleanTables
+from tidemart.plans.sqltext import with_ctes
 from tidemart.session import warehouse_root
 from tidemart.sources import csv_ingest
 from tidemart.sources.lake import Lake
@@ -363,3 +364,51 @@ def reporting_run(spark: SparkSession, source_dir: str, lake_root: str | None =
     lake = lake_for(spark, source_dir, lake_root)
     _ensure_mart(spark, source_dir, lake)
     return run_reports(lake)
+
+
+# --- the same results in SQL --------------------------------------------------------------------------------
+
+CLEAN_LAYER_BUILD_SQL = quality.AUDIT_LOAD_COUNTS_SQL
+ITEM_MEASURES_BUILD_SQL = measures.AUDIT_MEASURE_COUNTS_SQL
+WAREHOUSE_BUILD_SQL = warehouse.AUDIT_WAREHOUSE_COUNTS_SQL
+
+WINDOW_VIEWS_PUBLISH_SQL = with_ctes(
+    warehouse.SALES_CTES + analytics._DELIVERED + cleaning.ctes("clean_customers"),
+    """
+SELECT 'customer_sales_analysis' AS view_name, count(*) AS row_count
+FROM clean_orders o JOIN clean_order_items i ON o.order_id = i.order_id JOIN clean_customers c ON o.customer_id = c.customer_id
+UNION ALL
+SELECT 'category_delivery_analysis', count(*) FROM delivered_rows
+""",
+)
+
+REPORTING_RUN_SQL = with_ctes(
+    warehouse.SALES_CTES,
+    """
+SELECT 'report_category_sales' AS report_name, count(DISTINCT coalesce(product_category_name, 'Unknown')) AS row_count FROM sales_rows
+UNION ALL SELECT 'report_seller_delivery', count(*) FROM (
+  SELECT seller_id FROM sales_rows WHERE delivery_time_days IS NOT NULL GROUP BY seller_id HAVING count(DISTINCT order_id) >= 5)
+UNION ALL SELECT 'report_state_orders', count(DISTINCT customer_state) FROM sales_rows
+UNION ALL SELECT 'report_category_totals', count(*) FROM (SELECT DISTINCT product_category_name FROM sales_rows)
+""",
+)
+
+FULL_REFRESH_RUN_SQL = with_ctes(
+    warehouse.SALES_CTES + cleaning.ctes("clean_order_payments", "clean_order_reviews"),
+    """
+SELECT 'orders' AS table_name, count(*) AS row_count FROM clean_orders
+UNION ALL SELECT 'customers', count(*) FROM clean_customers
+UNION ALL SELECT 'products', count(*) FROM clean_products
+UNION ALL SELECT 'sellers', count(*) FROM clean_sellers
+UNION ALL SELECT 'order_items', count(*) FROM clean_order_items
+UNION ALL SELECT 'order_payments', count(*) FROM clean_order_payments
+UNION ALL SELECT 'order_reviews', count(*) FROM clean_order_reviews
+UNION ALL SELECT 'order_items_with_calculations', count(*) FROM clean_order_items
+UNION ALL SELECT 'dim_date', CAST(max(CAST(coalesce(order_delivered_customer_date, order_estimated_delivery_date) AS DATE))
+  - min(CAST(order_purchase_timestamp AS DATE)) + 1 AS BIGINT) FROM clean_orders
+UNION ALL SELECT 'dim_customers', count(*) FROM clean_customers
+UNION ALL SELECT 'dim_products', count(*) FROM clean_products
+UNION ALL SELECT 'dim_sellers', count(*) FROM clean_sellers
+UNION ALL SELECT 'fact_order_items', count(*) FROM sales_rows
+""",
+)
