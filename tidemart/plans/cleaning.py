@@ -99,9 +99,13 @@ def sellers_candidates(raw: DataFrame) -> DataFrame:
     )
 
 
+def _guarded(df: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """Reading fails on a NULL in a required column or text over its declared length."""
+    return guard_max_lengths(guard_not_null(df, spec.not_null, spec.clean_name), spec.max_lengths, spec.clean_name)
+
+
 def _publishable(candidates: DataFrame, spec: schemas.TableSpec) -> DataFrame:
-    unique = distinct_unique(candidates, spec.key, spec.clean_name)
-    return guard_max_lengths(guard_not_null(unique, spec.not_null, spec.clean_name), spec.max_lengths, spec.clean_name)
+    return _guarded(distinct_unique(candidates, spec.key, spec.clean_name), spec)
 
 
 def clean_orders_table(raw: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def items_with_defaults(best: DataFrame) -> DataFrame:
 
 def clean_order_items_table(raw: DataFrame) -> DataFrame:
     spec = schemas.ORDER_ITEMS
-    return guard_max_lengths(items_with_defaults(items_best_versions(raw)), spec.max_lengths, spec.clean_name)
+    return _guarded(items_with_defaults(items_best_versions(raw)), spec)
 
 
 def payments_best_versions(raw: DataFrame) -> DataFrame:
@@ -182,7 +186,7 @@ def payments_with_defaults(best: DataFrame) -> DataFrame:
 
 def clean_order_payments_table(raw: DataFrame) -> DataFrame:
     spec = schemas.ORDER_PAYMENTS
-    return guard_max_lengths(payments_with_defaults(payments_best_versions(raw)), spec.max_lengths, spec.clean_name)
+    return _guarded(payments_with_defaults(payments_best_versions(raw)), spec)
 
 
 def stage_reviews(raw_text: DataFrame) -> DataFrame:
@@ -232,7 +236,7 @@ def reviews_with_defaults(best: DataFrame) -> DataFrame:
 
 def clean_order_reviews_table(staged: DataFrame) -> DataFrame:
     spec = schemas.ORDER_REVIEWS
-    return guard_max_lengths(reviews_with_defaults(reviews_best_versions(staged)), spec.max_lengths, spec.clean_name)
+    return _guarded(reviews_with_defaults(reviews_best_versions(staged)), spec)
 
 
 @dataclass(frozen=True)

@@ -79,25 +79,24 @@ def published_warehouse(lake: Lake) -> warehouse.Warehouse:
 
 
 def build_clean_layer(lake: Lake, raw: RawTables, staged_reviews: DataFrame | None = None) -> DataFrame:
-    """Cleans the seven staging tables, checks each written table, then publishes all seven.
+    """Cleans the seven staging tables, writes them, then publishes all seven together.
 
-    Returns the load-count audit of the published tables.
+    The key, required-column and length rules run inside each table's write (as guards), so a
+    table that breaks one is never written in full; the stage then lists every violation of
+    that table (from the candidate rows) in its error and publishes nothing. Returns the
+    load-count audit of the published tables.
     """
     staged = staged_reviews if staged_reviews is not None else cleaning.stage_reviews(raw.order_reviews)
     clean = cleaning.clean_all(raw, staged)
-    cands = quality.candidates(raw, staged)
     run = lake.new_run()
     paths: dict[str, str] = {}
     for name, df in clean.by_name().items():
-        spec = schemas.BY_CLEAN_NAME[name]
         try:
             paths[name] = lake.write("core", name, df, run)
         except Exception as exc:  # a guard stopped the write: list what it found
-            raise PublishError(f"{name}: not published: {_violations(cands[name], spec)}") from exc
-        written = lake.spark.read.parquet(paths[name])
-        problems = _violations(written, spec)
-        if problems:
-            raise PublishError(f"{name}: not published: {problems}")
+            cands = quality.candidates(raw, staged)
+            problems = _violations(cands[name], schemas.BY_CLEAN_NAME[name])
+            raise PublishError(f"{name}: not published: {problems or exc}") from exc
     lake.commit("core", paths, run)
     return quality.load_counts(published_clean(lake))
 
@@ -164,12 +163,14 @@ def build_warehouse_layer(lake: Lake) -> DataFrame:
     run = lake.new_run()
     paths = {name: lake.write("mart", name, df, run) for name, df in built.by_name().items()}
     written = warehouse.Warehouse(**{name: lake.spark.read.parquet(p) for name, p in paths.items()})
-    missing = warehouse.foreign_key_report(written).where(F.col("missing_rows") > 0).collect()
-    if missing:
-        raise PublishError(f"fact_order_items: keys missing from dimensions: {[r.asDict() for r in missing]}")
-    dup = repeated_keys(written.fact_order_items, ["order_id", "order_item_id"], "fact_order_items")
-    if dup.limit(1).count():
-        raise PublishError("fact_order_items: repeated (order_id, order_item_id): not published")
+    repeated = (
+        repeated_keys(written.fact_order_items, ["order_id", "order_item_id"], "fact_order_items")
+        .agg(F.count(F.lit(1)).alias("missing_rows"))
+        .select(F.lit("repeated (order_id, order_item_id)").alias("dimension"), "missing_rows")
+    )
+    problems = warehouse.foreign_key_report(written).unionByName(repeated).where(F.col("missing_rows") > 0).collect()
+    if problems:
+        raise PublishError(f"fact_order_items: not published: {[r.asDict() for r in problems]}")
     lake.commit("mart", paths, run)
     return warehouse.warehouse_counts(published_warehouse(lake))
 
