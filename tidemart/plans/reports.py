@@ -228,8 +228,15 @@ def daily_calendar(sales: DataFrame, orders: DataFrame, dim_date: DataFrame) ->
 
 # --- approximate variants: sketches instead of exact distinct sets ------------------------------
 
-# Relative standard deviation of the HyperLogLog++ sketches; the reported bound is 5% per row.
-APPROX_RSD = 0.01
+# Distinct counts come from HyperLogLog sketches with 2^14 buckets (relative standard error about
+# 0.8%, so the 5% bound per row is several standard errors away). Small groups stay in the
+# sketch's exact list mode, so they are counted exactly. Sketches are mergeable: per-day
+# sketches can be stored and unioned for a fast refresh of any coarser grouping.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(column: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
 
 
 def approx_category_orders(sales: DataFrame) -> DataFrame:
@@ -237,7 +244,7 @@ def approx_category_orders(sales: DataFrame) -> DataFrame:
         _category(sales)
         .groupBy("product_category")
         .agg(
-            F.approx_count_distinct("order_id", APPROX_RSD).alias("approx_order_count"),
+            approx_distinct("order_id").alias("approx_order_count"),
             F.count(F.lit(1)).alias("product_count"),
             F.sum("total_price").alias("total_sales"),
         )
@@ -246,15 +253,15 @@ def approx_category_orders(sales: DataFrame) -> DataFrame:
 
 def approx_state_customers(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_state").agg(
-        F.approx_count_distinct("customer_unique_id", APPROX_RSD).alias("approx_persons"),
-        F.approx_count_distinct("order_id", APPROX_RSD).alias("approx_orders"),
+        approx_distinct("customer_unique_id").alias("approx_persons"),
+        approx_distinct("order_id").alias("approx_orders"),
         F.sum("total_price").alias("total_sales"),
     )
 
 
 def approx_seller_persons(sales: DataFrame) -> DataFrame:
     return sales.groupBy("seller_id").agg(
-        F.approx_count_distinct("customer_unique_id", APPROX_RSD).alias("approx_persons"),
+        approx_distinct("customer_unique_id").alias("approx_persons"),
         F.count(F.lit(1)).alias("item_count"),
         F.sum("total_price").alias("total_sales"),
     )
