@@ -1,18 +1,19 @@
-"""Stage three and related analyses: window functions over customers, categories and persons.
+"""Stage three and related analyses: ordered measures over customers, persons and categories.
 
-Windows partition the rows by customer, category or person. Customers and persons are many and
-small, so ``Window.partitionBy`` spreads well. Categories are few and some are large, so the
-category analyses avoid a window over a whole category:
+The measures are those of SQL window functions (running sums, row positions, ranks, moving and
+whole-partition means, percent ranks), but no plan holds a whole customer, person or category
+in one task, since one of them may hold a large share of all rows (see
+``operators.sequences``):
 
-- whole-category values (mean, count, extremes) are grouped aggregates joined back;
-- the percent rank comes from a per-(category, days) histogram with running counts;
-- running and moving means come from running sums: per-(category, hour) totals give each hour's
-  offset, a window over one (category, hour) gives the position inside it, and a moving sum over
-  the last n rows is the running sum minus the running sum n positions earlier (an equi-join on
-  (category, position)).
+- running sums and positions come from per-(group, hour) totals, which give each hour's offset,
+  and a window over one (group, hour);
+- a moving sum over the last n rows is the running sum minus the running sum n positions
+  earlier (an equi-join on (group, position)); the previous row is a join on position - 1;
+- ranks and percent ranks come from per-(group, value) histograms;
+- whole-group values (mean, count, extremes) are grouped aggregates.
 
 The "first n rows" reports take their rows with a top-k (per-task top n, then a merge) before
-computing windows, since the first rows of a category depend only on rows before them.
+computing anything, since the first rows of a group depend only on rows before them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidemart.functions.columns import day_diff, hours_between, int_mean, share
+from tidemart.operators.sequences import rank_by_histogram, running_positions, with_previous, with_trailing_sum
 from tidemart.plans import cleaning
 from tidemart.plans.cleaning import CleanTables
 from tidemart.plans.sqltext import with_ctes
@@ -37,38 +39,39 @@ def customer_item_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
     return o.join(items.select("order_id", "order_item_id", "product_id", "price"), "order_id", "inner")
 
 
-def _customer_order():
-    return ["order_purchase_timestamp", "order_id", "order_item_id"]
+_CUSTOMER_ORDER = ["order_purchase_timestamp", "order_id", "order_item_id"]
 
 
-def with_customer_windows(rows: DataFrame, include_total: bool = False) -> DataFrame:
-    """Running spend, purchase sequence and price rank per customer (one exchange on customer_id)."""
-    by_customer = Window.partitionBy("customer_id")
-    ordered = by_customer.orderBy(*_customer_order())
-    out = (
-        rows.withColumn(
-            "running_total_sales",
-            F.sum("price").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-        .withColumn("purchase_sequence", F.row_number().over(ordered))
-        .withColumn("price_rank", F.rank().over(by_customer.orderBy(F.col("price").desc())))
+def with_customer_windows(rows: DataFrame) -> DataFrame:
+    """Purchase sequence, running spend, total spend and price rank per customer.
+
+    Sequence and running spend come from per-(customer, hour) prefix sums; the price rank from a
+    per-(customer, price) histogram. A customer with a huge share of all rows is spread over many
+    tasks instead of one.
+    """
+    hourly = rows.withColumn("_hour", F.date_trunc("hour", F.col("order_purchase_timestamp")))
+    positioned = running_positions(hourly, "customer_id", "price", _CUSTOMER_ORDER, "_hour")
+    ranks = rank_by_histogram(rows, "customer_id", "price", descending=True)
+    return positioned.join(ranks, ["customer_id", "price"]).select(
+        *rows.columns,
+        F.col("_run").cast("decimal(28,2)").alias("running_total_sales"),
+        F.col("_pos").cast("int").alias("purchase_sequence"),
+        F.col("_group_sum").cast("decimal(28,2)").alias("customer_total_sales"),
+        F.col("_rank").cast("int").alias("price_rank"),
     )
-    if include_total:
-        out = out.withColumn("customer_total_sales", F.sum("price").over(by_customer))
-    return out
 
 
 def first_customers_running_sales(rows: DataFrame, limit: int = 100) -> DataFrame:
-    """The first ``limit`` rows by (customer_id, purchase_sequence) with the customer windows.
+    """The first ``limit`` rows by (customer_id, purchase_sequence) with the customer measures.
 
     Only the first customers in id order can appear, at most ``limit`` of them: their ids are
-    found with a top-k over per-customer counts, and the windows run over their rows only.
+    found with a top-k over per-customer counts, and the measures run over their rows only.
     """
     first_ids = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).orderBy("customer_id").limit(limit)
     chosen = rows.join(F.broadcast(first_ids.select("customer_id")), "customer_id", "left_semi")
-    windowed = with_customer_windows(chosen)
     return (
-        windowed.orderBy("customer_id", "purchase_sequence")
+        with_customer_windows(chosen)
+        .orderBy("customer_id", "purchase_sequence")
         .limit(limit)
         .select(
             "customer_id",
@@ -76,8 +79,8 @@ def first_customers_running_sales(rows: DataFrame, limit: int = 100) -> DataFram
             "product_id",
             F.col("price").alias("product_price"),
             "running_total_sales",
-            F.col("price_rank").cast("int").alias("price_rank"),
-            F.col("purchase_sequence").cast("int").alias("purchase_sequence"),
+            "price_rank",
+            "purchase_sequence",
         )
     )
 
@@ -87,8 +90,7 @@ def sales_analysis(clean: CleanTables) -> DataFrame:
     rows = customer_item_rows(clean.orders, clean.order_items)
     rows = rows.join(clean.customers.select("customer_id", "customer_state", "customer_city"), "customer_id", "inner")
     rows = rows.join(clean.products.select("product_id", "product_category_name"), "product_id", "left")
-    w = with_customer_windows(rows, include_total=True)
-    return w.select(
+    return with_customer_windows(rows).select(
         "customer_id",
         "customer_state",
         "customer_city",
@@ -99,21 +101,30 @@ def sales_analysis(clean: CleanTables) -> DataFrame:
         F.col("price").alias("product_price"),
         "running_total_sales",
         "customer_total_sales",
-        F.col("price_rank").cast("int").alias("price_rank"),
-        F.col("purchase_sequence").cast("int").alias("purchase_sequence"),
+        "price_rank",
+        "purchase_sequence",
     )
 
 
 def running_total_time_ties(rows: DataFrame) -> DataFrame:
-    """Running spend per customer where items bought at one moment share one running total."""
-    w = Window.partitionBy("customer_id").orderBy("order_purchase_timestamp")  # default RANGE frame
-    return rows.select(
+    """Running spend per customer where items bought at one moment share one running total.
+
+    Spend is summed per (customer, timestamp) first; the running sum over those moments is then
+    joined back, so every item of a moment gets the total up to and including that moment.
+    """
+    moments = rows.groupBy("customer_id", "order_purchase_timestamp").agg(F.sum("price").alias("_moment"))
+    hourly = moments.withColumn("_hour", F.date_trunc("hour", F.col("order_purchase_timestamp")))
+    running = running_positions(hourly, "customer_id", "_moment", ["order_purchase_timestamp"], "_hour")
+    return rows.join(
+        running.select("customer_id", "order_purchase_timestamp", F.col("_run").cast("decimal(28,2)").alias("running_total")),
+        ["customer_id", "order_purchase_timestamp"],
+    ).select(
         "customer_id",
         "order_id",
         "order_item_id",
         "order_purchase_timestamp",
         F.col("price").alias("product_price"),
-        F.sum("price").over(w).alias("running_total"),
+        "running_total",
     )
 
 
@@ -122,13 +133,15 @@ def purchase_gaps(orders: DataFrame, customers: DataFrame) -> DataFrame:
     rows = orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
         customers.select("customer_id", "customer_unique_id"), "customer_id", "inner"
     )
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    return rows.select(
+    hourly = rows.withColumn("_one", F.lit(1)).withColumn("_hour", F.date_trunc("hour", F.col("order_purchase_timestamp")))
+    positioned = running_positions(hourly, "customer_unique_id", "_one", ["order_purchase_timestamp", "order_id"], "_hour")
+    with_prev = with_previous(positioned, "customer_unique_id", ["order_purchase_timestamp"])
+    return with_prev.select(
         "customer_unique_id",
         "order_id",
         "order_purchase_timestamp",
-        F.row_number().over(w).cast("int").alias("order_number"),
-        day_diff(F.lag("order_purchase_timestamp").over(w), F.col("order_purchase_timestamp")).alias("days_since_previous"),
+        F.col("_pos").cast("int").alias("order_number"),
+        day_diff("_prev_order_purchase_timestamp", "order_purchase_timestamp").alias("days_since_previous"),
     )
 
 
@@ -321,83 +334,30 @@ def rolling_first_rows(rows: DataFrame, limit: int = 500) -> DataFrame:
     )
 
 
-def running_positions(rows: DataFrame, group: str, value: str, order: list[str], bucket: str) -> DataFrame:
-    """Adds ``_pos`` (1, 2, ... in ``order`` within ``group``) and ``_run`` (running sum of ``value``).
-
-    ``bucket`` is a column that never decreases along ``order`` (e.g. the hour of the timestamp).
-    Per-(group, bucket) totals, a small table, give each bucket's offset; a window over one
-    (group, bucket) gives the position inside it. No task ever holds a whole group.
-    """
-    totals = rows.groupBy(group, bucket).agg(F.count(F.lit(1)).alias("_bn"), F.sum(value).alias("_bs"))
-    before = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        group,
-        bucket,
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),
-        F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_off_s"),
-    )
-    inner = Window.partitionBy(group, bucket).orderBy(*order)
-    local = rows.withColumn("_rn", F.row_number().over(inner)).withColumn(
-        "_rs", F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return (
-        local.join(offsets, [group, bucket])
-        .withColumn("_pos", F.col("_off_n") + F.col("_rn"))
-        .withColumn("_run", F.col("_off_s") + F.col("_rs"))
-        .drop("_rn", "_rs", "_off_n", "_off_s")
-    )
-
-
-def with_moving_mean(df: DataFrame, group: str, n: int, name: str) -> DataFrame:
-    """Integer mean over this row and up to n - 1 rows before it, from running sums and positions."""
-    earlier = df.select(
-        group, (F.col("_pos") + n).alias("_pos"), F.col("_run").alias(f"_run_back_{n}")
-    )
-    joined = df.join(earlier, [group, "_pos"], "left")
-    window_sum = F.col("_run") - F.coalesce(F.col(f"_run_back_{n}"), F.lit(0))
-    window_n = F.least(F.col("_pos"), F.lit(n))
-    return joined.withColumn(name, int_mean(window_sum, window_n)).drop(f"_run_back_{n}")
-
-
-def percent_rank_by_histogram(rows: DataFrame, group: str, value: str, counts: DataFrame) -> DataFrame:
-    """(r - 1) / (n - 1) with r = 1 + rows of the group with a smaller value; 0 when n = 1.
+def delivery_analysis(rows: DataFrame) -> DataFrame:
+    """Every delivered item with its category's mean, 10-row and running means, count, percent rank.
 
-    Computed from a per-(group, value) histogram, so the ranking window runs over distinct values.
+    No window spans a whole category: running sums and positions come from per-(category, hour)
+    prefix sums, the 10-row sum from the running sum ten positions earlier, and the percent rank
+    from a per-(category, days) histogram.
     """
-    hist = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_k"))
-    smaller = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(group, value, (F.coalesce(F.sum("_k").over(smaller), F.lit(0)) + 1).alias("_r"))
-    ranks = ranks.join(counts, group)
-    pct = F.when(F.col("_n") > 1, (F.col("_r") - 1).cast("double") / (F.col("_n") - 1).cast("double")).otherwise(F.lit(0.0))
-    return ranks.select(group, value, pct.alias("delivery_time_percentile"))
-
-
-def delivery_analysis(rows: DataFrame) -> DataFrame:
-    """Every delivered item with its category's mean, 10-row and running means, count, percent rank."""
-    base = rows.withColumn("_hour", F.date_trunc("hour", F.col("order_purchase_timestamp")))
-    positioned = running_positions(base, "product_category_name", "delivery_time_days", _CATEGORY_ORDER, "_hour")
-    moving = with_moving_mean(positioned, "product_category_name", 10, "rolling_avg_10_deliveries")
-    whole = rows.groupBy("product_category_name").agg(
-        int_mean(F.sum("delivery_time_days"), F.count("delivery_time_days")).alias("category_avg_delivery_days"),
-        F.count(F.lit(1)).alias("category_order_count"),
-    )
-    counts = whole.select("product_category_name", F.col("category_order_count").alias("_n"))
-    pct = percent_rank_by_histogram(rows, "product_category_name", "delivery_time_days", counts)
-    return (
-        moving.join(whole, "product_category_name")
-        .join(pct, ["product_category_name", "delivery_time_days"])
-        .select(
-            "product_category_name",
-            "order_id",
-            "order_purchase_timestamp",
-            "order_delivered_customer_date",
-            "delivery_time_days",
-            "category_avg_delivery_days",
-            "rolling_avg_10_deliveries",
-            int_mean("_run", "_pos").alias("rolling_avg_all_previous"),
-            "category_order_count",
-            "delivery_time_percentile",
-        )
+    hourly = rows.withColumn("_hour", F.date_trunc("hour", F.col("order_purchase_timestamp")))
+    positioned = running_positions(hourly, "product_category_name", "delivery_time_days", _CATEGORY_ORDER, "_hour")
+    moving = with_trailing_sum(positioned, "product_category_name", 10, "_sum10")
+    ranks = rank_by_histogram(rows, "product_category_name", "delivery_time_days")
+    n = F.col("_group_rows")
+    percentile = F.when(n > 1, (F.col("_rank") - 1).cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
+    return moving.join(ranks, ["product_category_name", "delivery_time_days"]).select(
+        "product_category_name",
+        "order_id",
+        "order_purchase_timestamp",
+        "order_delivered_customer_date",
+        "delivery_time_days",
+        int_mean("_group_sum", "_group_rows").alias("category_avg_delivery_days"),
+        int_mean("_sum10", F.least(F.col("_pos"), F.lit(10))).alias("rolling_avg_10_deliveries"),
+        int_mean("_run", "_pos").alias("rolling_avg_all_previous"),
+        n.cast("bigint").alias("category_order_count"),
+        percentile.alias("delivery_time_percentile"),
     )
 
 
