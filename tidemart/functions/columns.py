@@ -78,8 +78,12 @@ def blank_text_to_null(text: ColumnOrName) -> Column:
 
 
 def is_blank_text(text: ColumnOrName) -> Column:
-    """True for text that is empty or only white space (spaces, tabs, line breaks)."""
-    return F.regexp_like(col(text), F.lit(r"^\s*$"))
+    """True for text that is empty or only white space: space, tab, LF, VT, FF or CR."""
+    return F.regexp_like(col(text), F.lit(WHITE_SPACE_ONLY))
+
+
+# Empty or only ASCII white space (space, tab, line feed, vertical tab, form feed, return).
+WHITE_SPACE_ONLY = r"^[ \t\n\x0B\f\r]*$"
 
 
 def strip_control_chars(text: ColumnOrName) -> Column:
@@ -87,12 +91,16 @@ def strip_control_chars(text: ColumnOrName) -> Column:
     return F.translate(col(text), "\u0000\u0001", "")
 
 
+# Leading or trailing ASCII white space.
+_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+
+
 def lenient_int(text: ColumnOrName) -> Column:
     """Text to int: surrounding white space ignored, an optional sign and digits within int range.
 
     Anything else ('x', '', '4.5', out-of-range digits) gives NULL instead of failing the job.
     """
-    trimmed = F.regexp_replace(col(text), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(col(text), _EDGE_SPACE, "")
     return F.when(F.regexp_like(trimmed, F.lit(r"^[+-]?[0-9]+$")), trimmed.try_cast("int"))
 
 
@@ -104,7 +112,7 @@ def lenient_timestamp(text: ColumnOrName) -> Column:
 
     Surrounding white space is ignored; blanks, 'n/a', day-first dates and impossible dates give NULL.
     """
-    trimmed = F.regexp_replace(col(text), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(col(text), _EDGE_SPACE, "")
     return F.when(F.regexp_like(trimmed, F.lit(_ISO_TIMESTAMP)), trimmed.try_cast("timestamp_ntz"))
 
 

@@ -384,11 +384,11 @@ QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY pa
 """
 
 # Lenient typing of one text column, in SQL: {c} is the column name.
-LENIENT_INT_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
-       THEN TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS INTEGER) END"""
-LENIENT_TIMESTAMP_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'),
+LENIENT_INT_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'), '[+-]?[0-9]+')
+       THEN TRY_CAST(regexp_replace({c}, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS INTEGER) END"""
+LENIENT_TIMESTAMP_SQL = r"""CASE WHEN regexp_full_match(regexp_replace({c}, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?)?')
-       THEN TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS TIMESTAMP) END"""
+       THEN TRY_CAST(regexp_replace({c}, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS TIMESTAMP) END"""
 
 STAGE_ORDER_REVIEWS_SQL = f"""
 SELECT review_id, order_id,

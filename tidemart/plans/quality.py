@@ -287,3 +287,66 @@ REVIEW_PARSE_REJECTS_SQL = "\nUNION ALL\n".join(
         ("review_answer_timestamp", cleaning.LENIENT_TIMESTAMP_SQL),
     ]
 )
+
+# Candidate rows of each clean table in SQL: distinct for the four entity tables, the cleaning
+# result (without guards) for the keyed ones.
+_CANDIDATE_SQL = {
+    "orders": "SELECT * FROM clean_orders",
+    "customers": "SELECT * FROM clean_customers",
+    "products": "SELECT * FROM clean_products",
+    "sellers": "SELECT * FROM clean_sellers",
+    "order_items": "SELECT * FROM clean_order_items",
+    "order_payments": "SELECT * FROM clean_order_payments",
+    "order_reviews": "SELECT * FROM clean_order_reviews",
+}
+_ALL_CLEAN = cleaning.ctes(*[t for _, t in _CLEAN_LABELS])
+
+
+def _keys_sql(name: str) -> str:
+    return ", ".join(schemas.BY_CLEAN_NAME[name].key)
+
+
+CHECK_UNIQUE_KEYS_SQL = with_ctes(
+    _ALL_CLEAN,
+    "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, concat_ws('|', {', '.join(f'CAST({k} AS VARCHAR)' for k in schemas.BY_CLEAN_NAME[n].key)}) "
+        f"AS key_text, count(*) AS row_count FROM ({q}) GROUP BY {_keys_sql(n)} HAVING count(*) > 1"
+        for n, q in _CANDIDATE_SQL.items()
+    ),
+)
+
+CHECK_NOT_NULL_SQL = with_ctes(
+    _ALL_CLEAN,
+    "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM ({q})"
+        for n, q in _CANDIDATE_SQL.items()
+        for c in schemas.BY_CLEAN_NAME[n].not_null
+    ),
+)
+
+CHECK_MAX_LENGTH_SQL = with_ctes(
+    _ALL_CLEAN,
+    "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, '{c}' AS column_name, CAST({m} AS INTEGER) AS max_length, "
+        f"count(*) FILTER (WHERE length({c}) > {m}) AS too_long FROM ({q})"
+        for n, q in _CANDIDATE_SQL.items()
+        for c, m in schemas.BY_CLEAN_NAME[n].max_lengths.items()
+    ),
+)
+
+
+def _blank_sql(field) -> str:
+    if isinstance(field.dataType, T.StringType):
+        return f"count(*) FILTER (WHERE regexp_full_match({field.name}, '[ \\t\\n\\x0B\\f\\r]*'))"
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return f"count(*) FILTER (WHERE {field.name} = TIMESTAMP '{schemas.BLANK_TIMESTAMP}')"
+    return "CAST(0 AS BIGINT)"
+
+
+STAGING_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.raw_name}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, {_blank_sql(f)} AS blank_count, "
+    f"count(DISTINCT {f.name}) AS distinct_count FROM {spec.raw_name}"
+    for spec in schemas.ALL_TABLES
+    for f in spec.schema.fields
+)
