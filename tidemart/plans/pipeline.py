@@ -89,6 +89,13 @@ def build_clean_layer(lake: Lake, raw: RawTables, staged_reviews: DataFrame | No
     staged = staged_reviews if staged_reviews is not None else cleaning.stage_reviews(raw.order_reviews)
     clean = cleaning.clean_all(raw, staged)
     run = lake.new_run()
+    # Quarantine listings for the data owners: keys arriving more than once, and review values
+    # that were present as text but could not be typed.
+    quarantined = {
+        "key_conflicts": lake.write("quarantine", "key_conflicts", quality.key_conflicts(raw), run),
+        "review_parse_rejects": lake.write("quarantine", "review_parse_rejects", quality.review_rejects(raw.order_reviews), run),
+    }
+    lake.commit("quarantine", quarantined, run)
     paths: dict[str, str] = {}
     for name, df in clean.by_name().items():
         try:
