@@ -60,10 +60,12 @@ def _violations(df: DataFrame, spec: schemas.TableSpec) -> list[str]:
 
 
 def lake_for(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> Lake:
-    """The lake of one source: the given root, or a folder of the SQL warehouse named for the source."""
+    """The lake of one source: the given root, or a folder of the SQL warehouse named for the
+    source and the Spark application, so stages run in one application build on each other and a
+    new application starts from nothing."""
     if lake_root is None:
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        lake_root = f"{warehouse_root(spark)}/{tag}"
+        lake_root = f"{warehouse_root(spark)}/{spark.sparkContext.applicationId}/{tag}"
     return Lake(spark, lake_root)
 
 

@@ -124,29 +124,43 @@ def _blank(field: T.StructField) -> F.Column:
 def null_profile(raw: RawTables) -> DataFrame:
     """Per raw table and column: rows, NULLs, blanks and exact distinct non-NULL values.
 
-    One branch per column, each scanning only that column (Parquet is columnar), so no branch
-    multiplies rows the way several distinct counts in one aggregation would.
+    One scan per table: every row yields one (column, value-as-text) pair per column (text is an
+    exact, one-to-one form of every raw type), which are counted per distinct value with map-side
+    partial aggregation, then rolled up per column. A value held by most rows is collapsed on
+    the map side before the shuffle.
     """
     parts = []
     for name, df in raw.by_raw_name().items():
-        for field in df.schema.fields:
-            parts.append(
-                df.select(field.name)
-                .agg(
-                    F.count(F.lit(1)).alias("row_count"),
-                    F.count_if(F.col(field.name).isNull()).alias("null_count"),
-                    F.count_if(_blank(field)).alias("blank_count"),
-                    F.count_distinct(F.col(field.name)).alias("distinct_count"),
-                )
-                .select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(field.name).alias("column_name"),
-                    "row_count",
-                    "null_count",
-                    "blank_count",
-                    "distinct_count",
+        pairs = F.array(
+            *[
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    F.col(f.name).cast("string").alias("_v"),
+                    _blank(f).alias("_blank"),
                 )
+                for f in df.schema.fields
+            ]
+        )
+        per_value = (
+            df.select(F.inline(pairs))
+            .groupBy("column_name", "_v")
+            .agg(F.count(F.lit(1)).alias("_n"), F.max("_blank").alias("_blank"))
+        )
+        counts = per_value.groupBy("column_name").agg(
+            F.sum("_n").alias("row_count"),
+            F.sum(F.when(F.col("_v").isNull(), F.col("_n"))).alias("null_count"),
+            F.sum(F.when(F.col("_blank"), F.col("_n"))).alias("blank_count"),
+            F.count("_v").alias("distinct_count"),
+        )
+        # Every declared column gets a row, with zeros for an empty table.
+        declared = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+        parts.append(
+            declared.join(F.broadcast(counts), "column_name", "left").select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "blank_count", "distinct_count")],
             )
+        )
     return union_all(parts)
 
 
