@@ -67,3 +67,17 @@ def test_review_stream_types_keeps_latest_and_quarantines(spark, scratch):
     assert got == [("r1", "o1", 5, None, None, dt.datetime(2018, 1, 3), None)]
     rejects = sorted(tuple(r) for r in spark.read.parquet(f"{out}/rejects").collect())
     assert rejects == [("r2", "review_creation_date", "n/a"), ("r2", "review_score", "x")]
+
+
+def test_snapshots_do_not_change_the_table(spark, scratch):
+    t0 = dt.datetime(2018, 3, 1)
+    source, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    all_rows = []
+    for i in range(5):
+        rows = [(f"o{j}", 1, "p", "s", t0 + dt.timedelta(days=i * (j % 2)), Decimal(f"{i}.00"), Decimal("1.00")) for j in range(4)]
+        all_rows += rows
+        _items(spark, rows).coalesce(1).write.mode("append").parquet(source)
+    _drain(upserts.start_items_upsert(spark, source, out, ckpt, files_per_batch=1, compact_every=2))
+    got = sorted(tuple(r) for r in upserts.current_items(spark, out).collect())
+    assert got == sorted(tuple(r) for r in cleaning.clean_order_items_table(_items(spark, all_rows)).collect())
+    assert spark.read.parquet(f"{out}/snapshots").select("upto").distinct().count() == 2

@@ -50,21 +50,66 @@ def best_versions(rows: DataFrame, key: list[str], order: list[tuple[str, Callab
     return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in columns if c not in key])
 
 
-def _write_changes(changes_dir: str, after: Callable[[SparkSession, int], None] | None = None):
+# Every this many batches, the latest version of every key is written as a snapshot, so readers
+# merge one snapshot with the changes after it instead of replaying the whole changelog.
+COMPACT_EVERY = 20
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+        return True
+    except Exception:  # the path does not exist
+        return False
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """Batch id of the newest complete snapshot (its writer's success marker present), if any."""
+    if not _exists(spark, f"{out_dir}/snapshots"):
+        return None
+    ids = sorted((r[0] for r in spark.read.parquet(f"{out_dir}/snapshots").select("upto").distinct().collect()), reverse=True)
+    for upto in ids:
+        if _exists(spark, f"{out_dir}/snapshots/upto={upto}/_SUCCESS"):
+            return int(upto)
+    return None
+
+
+def latest_rows(spark: SparkSession, out_dir: str, key: list[str], schema_columns: list[str], upto: int | None = None) -> DataFrame:
+    """The current keyed table: the newest snapshot merged with the changes made after it."""
+    log = spark.read.parquet(f"{out_dir}/changes")
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= upto)
+    base_id = _latest_snapshot(spark, out_dir)
+    if upto is not None and base_id is not None and base_id > upto:
+        base_id = None
+    if base_id is not None:
+        base = spark.read.parquet(f"{out_dir}/snapshots/upto={base_id}").withColumn(BATCH, F.lit(base_id).cast("int"))
+        log = base.select(*schema_columns, BATCH).unionByName(log.where(F.col(BATCH) > base_id).select(*schema_columns, BATCH))
+    return keep_first_per_key(log, key, [F.col(BATCH).desc()]).select(*schema_columns)
+
+
+def compact(spark: SparkSession, out_dir: str, key: list[str], schema_columns: list[str], upto: int) -> None:
+    """Writes the table as of batch ``upto`` as a snapshot (rewriting it if the batch is replayed)."""
+    latest_rows(spark, out_dir, key, schema_columns, upto).write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={upto}")
+
+
+def _write_changes(
+    out_dir: str,
+    key: list[str],
+    schema_columns: list[str],
+    after: Callable[[SparkSession, int], None] | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/{BATCH}={batch_id}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(batch.sparkSession, out_dir, key, schema_columns, batch_id)
         if after is not None:
             after(batch.sparkSession, batch_id)
 
     return handle
 
 
-def latest_rows(spark: SparkSession, changes_dir: str, key: list[str], schema_columns: list[str]) -> DataFrame:
-    """The current keyed table: the most recent change of every key."""
-    log = spark.read.parquet(changes_dir)
-    return keep_first_per_key(log, key, [F.col(BATCH).desc()]).select(*schema_columns)
-
-
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -90,18 +135,20 @@ def start_items_upsert(
     files_per_batch: int | None = None,
     available_now: bool = True,
     after_batch: Callable[[SparkSession, int], None] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keeps ``out_dir``/changes current with the best version of every (order_id, order_item_id)."""
+    """Keeps ``out_dir`` current with the best version of every (order_id, order_item_id)."""
     spec = schemas.ORDER_ITEMS
     rows = read_stream(spark, source_dir, spec, files_per_batch).where(cleaning.required_filter(spec))
     best = best_versions(rows, list(spec.key), ITEM_ORDER, spec.columns)
-    return _start(best, "clean_order_items_upsert", checkpoint, _write_changes(f"{out_dir}/changes", after_batch), available_now)
+    handler = _write_changes(out_dir, list(spec.key), spec.columns, after_batch, compact_every)
+    return _start(best, "clean_order_items_upsert", checkpoint, handler, available_now)
 
 
 def current_items(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean items table as of the last applied batch (defaults applied)."""
     spec = schemas.ORDER_ITEMS
-    return cleaning.items_with_defaults(latest_rows(spark, f"{out_dir}/changes", list(spec.key), spec.columns))
+    return cleaning.items_with_defaults(latest_rows(spark, out_dir, list(spec.key), spec.columns))
 
 
 # --- reviews ---------------------------------------------------------------------------------------------
@@ -123,7 +170,8 @@ def start_review_ingest(
     text = read_stream(spark, source_dir, spec, files_per_batch)
     staged = cleaning.stage_reviews(text).where(cleaning.required_filter(spec))
     best = best_versions(staged, list(spec.key), REVIEW_ORDER, [f.name for f in schemas.STAGED_REVIEWS_SCHEMA.fields])
-    upsert = _start(best, "review_upsert", f"{checkpoint}/upsert", _write_changes(f"{out_dir}/changes"), available_now)
+    review_cols = [f.name for f in schemas.STAGED_REVIEWS_SCHEMA.fields]
+    upsert = _start(best, "review_upsert", f"{checkpoint}/upsert", _write_changes(out_dir, ["review_id"], review_cols), available_now)
     rejects = quality.review_rejects(read_stream(spark, source_dir, spec, files_per_batch))
     writer = (
         rejects.writeStream.queryName("review_rejects")
@@ -138,7 +186,7 @@ def start_review_ingest(
 
 def current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     cols = [f.name for f in schemas.STAGED_REVIEWS_SCHEMA.fields]
-    return cleaning.reviews_with_defaults(latest_rows(spark, f"{out_dir}/changes", ["review_id"], cols))
+    return cleaning.reviews_with_defaults(latest_rows(spark, out_dir, ["review_id"], cols))
 
 
 # --- reports kept current after every batch -----------------------------------------------------------------
