@@ -244,6 +244,27 @@ def review_scores_by_category(reviews: DataFrame, items: DataFrame, products: Da
     )
 
 
+def seller_review_scores_of(reviews: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: reviews of its delivered orders, their mean score and the share of one-star scores.
+
+    Each review is paired with each distinct seller among its order's items; only orders with a
+    customer delivery date count, so the scores rate completed deliveries.
+    """
+    delivered = orders.where(F.col("order_delivered_customer_date").isNotNull()).select("order_id")
+    order_sellers = items.select("order_id", "seller_id").distinct().join(delivered, "order_id", "left_semi")
+    pairs = reviews.select("order_id", "review_score").join(order_sellers, "order_id", "inner")
+    return (
+        pairs.groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("review_count"),
+            F.sum("review_score").cast("bigint").alias("score_sum"),
+            F.count_if(F.col("review_score") == 1).alias("one_star_reviews"),
+        )
+        .withColumn("mean_score", share("score_sum", "review_count"))
+        .withColumn("one_star_share", share("one_star_reviews", "review_count"))
+    )
+
+
 def response_times(reviews: DataFrame) -> DataFrame:
     answered = reviews.where(F.col("review_answer_timestamp").isNotNull()).withColumn(
         "_hours", hours_between("review_creation_date", "review_answer_timestamp")
@@ -504,6 +525,12 @@ def review_score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_scores_by_category(clean.order_reviews, clean.order_items, clean.products)
 
 
+def seller_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: review count, mean score and one-star share over its delivered orders."""
+    clean = cleaning.clean_tables(spark, source_dir)
+    return seller_review_scores_of(clean.order_reviews, clean.order_items, clean.orders)
+
+
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answered reviews, mean and longest response hours per score."""
     return response_times(cleaning.clean_order_reviews(spark, source_dir))
@@ -743,3 +770,18 @@ SELECT review_score, count(*) AS answered_reviews,
 FROM clean_order_reviews WHERE review_answer_timestamp IS NOT NULL GROUP BY review_score
 """,
 )
+
+SELLER_REVIEW_SCORES_SQL = with_ctes(
+    cleaning.ctes("clean_order_reviews", "clean_order_items", "clean_orders"),
+    """
+SELECT os.seller_id, count(*) AS review_count, CAST(sum(r.review_score) AS BIGINT) AS score_sum,
+  count(*) FILTER (WHERE r.review_score = 1) AS one_star_reviews,
+  CAST(sum(r.review_score) AS DOUBLE) / count(*) AS mean_score,
+  CAST(count(*) FILTER (WHERE r.review_score = 1) AS DOUBLE) / count(*) AS one_star_share
+FROM clean_order_reviews r
+JOIN (SELECT DISTINCT i.order_id, i.seller_id FROM clean_order_items i
+      WHERE i.order_id IN (SELECT order_id FROM clean_orders WHERE order_delivered_customer_date IS NOT NULL)) os
+  ON r.order_id = os.order_id
+GROUP BY os.seller_id
+""",
+)
