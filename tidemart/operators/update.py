@@ -37,9 +37,3 @@ def update_from(target: DataFrame, source: DataFrame, on: Sequence[str], assignm
         else:
             out.append(F.col(c))
     return joined.select(*out)
-
-
-def add_columns_if_absent(df: DataFrame, columns: dict[str, "F.Column"]) -> DataFrame:
-    """Adds each computed column unless the table already has one of that name (idempotent)."""
-    missing = {name: expr for name, expr in columns.items() if name not in df.columns}
-    return df.withColumns(missing) if missing else df
