@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidemart import schemas
 from tidemart.functions.columns import is_blank_text, key_text, lenient_int, lenient_timestamp
 from tidemart.operators.checks import null_counts, over_length_counts, repeated_keys, union_all
-from tidemart.plans import cleaning
+from tidemart.plans import cleaning, warehouse
 from tidemart.plans.cleaning import CleanTables
 from tidemart.plans.sqltext import with_ctes
 from tidemart.sources.tables import RawTables, read_all
@@ -188,6 +188,35 @@ def review_rejects(raw_reviews: DataFrame) -> DataFrame:
     return pairs.where(F.col("raw_value").isNotNull() & F.col("_untyped")).select("review_id", "column_name", "raw_value")
 
 
+def orphan_counts(clean: CleanTables, fact_rows: DataFrame) -> DataFrame:
+    """(check_name, row_count): clean rows whose references are missing, and items the fact drops.
+
+    Each check is a left anti join on the reference key, counted; ids match as exact text.
+    """
+
+    def missing(rows: DataFrame, on: list[str], ref: DataFrame, label: str) -> DataFrame:
+        return (
+            rows.select(*on)
+            .join(ref.select(*on).distinct(), on, "left_anti")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(label).alias("check_name"), "row_count")
+        )
+
+    items, orders = clean.order_items, clean.orders
+    return union_all(
+        [
+            missing(items, ["order_id"], orders, "items_without_order"),
+            missing(items, ["product_id"], clean.products, "items_without_product"),
+            missing(items, ["seller_id"], clean.sellers, "items_without_seller"),
+            missing(orders, ["customer_id"], clean.customers, "orders_without_customer"),
+            missing(orders, ["order_id"], items, "orders_without_items"),
+            missing(clean.order_payments, ["order_id"], orders, "payments_without_order"),
+            missing(clean.order_reviews, ["order_id"], orders, "reviews_without_order"),
+            missing(items, ["order_id", "order_item_id"], fact_rows, "items_not_in_fact"),
+        ]
+    )
+
+
 # --- jobs -------------------------------------------------------------------------------------------------
 
 
@@ -226,6 +255,12 @@ def staging_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return null_profile(read_all(spark, source_dir))
 
 
+def orphan_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows with a missing reference, per check, including items the fact drops."""
+    clean = cleaning.clean_tables(spark, source_dir)
+    return orphan_counts(clean, warehouse.sales_rows(clean))
+
+
 def review_parse_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review values that were present as text but could not be typed."""
     return review_rejects(read_all(spark, source_dir).order_reviews)
@@ -364,3 +399,29 @@ STAGING_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for spec in schemas.ALL_TABLES
     for f in spec.schema.fields
 )
+
+_ORPHAN_CHECKS = [
+    ("items_without_order", "clean_order_items", "order_id", "clean_orders"),
+    ("items_without_product", "clean_order_items", "product_id", "clean_products"),
+    ("items_without_seller", "clean_order_items", "seller_id", "clean_sellers"),
+    ("orders_without_customer", "clean_orders", "customer_id", "clean_customers"),
+    ("orders_without_items", "clean_orders", "order_id", "clean_order_items"),
+    ("payments_without_order", "clean_order_payments", "order_id", "clean_orders"),
+    ("reviews_without_order", "clean_order_reviews", "order_id", "clean_orders"),
+]
+
+
+def _orphan_sql() -> str:
+    parts = [
+        f"SELECT '{label}' AS check_name, count(*) AS row_count FROM {rows} r "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {ref} x WHERE x.{key} = r.{key})"
+        for label, rows, key, ref in _ORPHAN_CHECKS
+    ]
+    parts.append(
+        "SELECT 'items_not_in_fact' AS check_name, count(*) AS row_count FROM clean_order_items r "
+        "WHERE NOT EXISTS (SELECT 1 FROM sales_rows x WHERE x.order_id = r.order_id AND x.order_item_id = r.order_item_id)"
+    )
+    return with_ctes(warehouse.SALES_CTES + _ALL_CLEAN, "\nUNION ALL\n".join(parts))
+
+
+ORPHAN_ROWS_REPORT_SQL = _orphan_sql()
