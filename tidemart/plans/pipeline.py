@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,17 @@ def _violations(df: DataFrame, spec: schemas.TableSpec) -> list[str]:
     return problems
 
 
+def run_concurrently(jobs: dict, workers: int = 8) -> dict:
+    """Runs independent Spark jobs from several threads so small ones share the cluster.
+
+    Returns each job's result under its name; the first failure is raised after all have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        wait(list(futures.values()))
+    return {name: f.result() for name, f in futures.items()}
+
+
 def lake_for(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> Lake:
     """The lake of one source: the given root, or a folder of the SQL warehouse named for the
     source and the Spark application, so stages run in one application build on each other and a
@@ -93,20 +105,24 @@ def build_clean_layer(lake: Lake, raw: RawTables, staged_reviews: DataFrame | No
     run = lake.new_run()
     # Quarantine listings for the data owners: keys arriving more than once, and review values
     # that were present as text but could not be typed.
-    quarantined = {
-        "key_conflicts": lake.write("quarantine", "key_conflicts", quality.key_conflicts(raw), run),
-        "review_parse_rejects": lake.write("quarantine", "review_parse_rejects", quality.review_rejects(raw.order_reviews), run),
+    quarantine = {
+        "key_conflicts": quality.key_conflicts(raw),
+        "review_parse_rejects": quality.review_rejects(raw.order_reviews),
     }
-    lake.commit("quarantine", quarantined, run)
-    paths: dict[str, str] = {}
-    for name, df in clean.by_name().items():
+
+    def publish_clean(name: str, df: DataFrame) -> str:
         try:
-            paths[name] = lake.write("core", name, df, run)
+            return lake.write("core", name, df, run)
         except Exception as exc:  # a guard stopped the write: list what it found
             cands = quality.candidates(raw, staged)
             problems = _violations(cands[name], schemas.BY_CLEAN_NAME[name])
             raise PublishError(f"{name}: not published: {problems or exc}") from exc
-    lake.commit("core", paths, run)
+
+    jobs = {("core", n): (lambda n=n, df=df: publish_clean(n, df)) for n, df in clean.by_name().items()}
+    jobs.update({("quarantine", n): (lambda n=n, df=df: lake.write("quarantine", n, df, run)) for n, df in quarantine.items()})
+    written = run_concurrently(jobs)
+    lake.commit("quarantine", {n: p for (layer, n), p in written.items() if layer == "quarantine"}, run)
+    lake.commit("core", {n: p for (layer, n), p in written.items() if layer == "core"}, run)
     return quality.load_counts(published_clean(lake))
 
 
@@ -170,7 +186,7 @@ def build_warehouse_layer(lake: Lake) -> DataFrame:
     """Builds and writes the calendar, dimensions and fact; checks foreign keys; publishes all five."""
     built = warehouse.build_warehouse(published_clean(lake))
     run = lake.new_run()
-    paths = {name: lake.write("mart", name, df, run) for name, df in built.by_name().items()}
+    paths = run_concurrently({name: (lambda n=name, df=df: lake.write("mart", n, df, run)) for name, df in built.by_name().items()})
     written = warehouse.Warehouse(**{name: lake.spark.read.parquet(p) for name, p in paths.items()})
     repeated = (
         repeated_keys(written.fact_order_items, ["order_id", "order_item_id"], "fact_order_items")

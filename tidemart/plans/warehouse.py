@@ -11,6 +11,7 @@ surrogate-key numbering; ``star_sales_rows`` gives the same rows from a built wa
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,10 +150,13 @@ class Warehouse:
 
 
 def build_warehouse(clean: CleanTables) -> Warehouse:
-    """Dimensions and fact from the clean tables. Key numbering runs eagerly (checkpointed)."""
-    dc = customer_dimension(clean.customers)
-    dp = product_dimension(clean.products)
-    ds = seller_dimension(clean.sellers)
+    """Dimensions and fact from the clean tables. Key numbering runs eagerly (checkpointed); the
+    three dimensions are numbered concurrently, then the fact."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fc = pool.submit(customer_dimension, clean.customers)
+        fp = pool.submit(product_dimension, clean.products)
+        fs = pool.submit(seller_dimension, clean.sellers)
+        dc, dp, ds = fc.result(), fp.result(), fs.result()
     return Warehouse(
         dim_date=date_dimension(clean.orders),
         dim_customers=dc,
