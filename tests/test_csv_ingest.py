@@ -40,6 +40,27 @@ def test_items_load_with_nulls_and_rejects(spark, scratch):
     assert rejected == ["o2,1,p1,s2,2017-02-01 00:00:00.000000,n/a,1.00"]
 
 
+def test_budget_of_one_hundred_is_inclusive(spark, scratch):
+    for bad_rows, fails in ((100, False), (101, True)):
+        bad = "".join(f"o{i},1,p,s,2017-01-01 00:00:00.000000,n/a,1.00\n" for i in range(bad_rows))
+        path = _write(f"{scratch}/{bad_rows}", "order_items", ITEMS_HEADER + "o,1,p,s,2017-01-01 00:00:00.000000,1.00,1.00\n" + bad)
+        if fails:
+            with pytest.raises(RejectBudgetExceeded):
+                load_csv(spark, path, schemas.ORDER_ITEMS, f"{scratch}/{bad_rows}/rejects")
+        else:
+            assert load_csv(spark, path, schemas.ORDER_ITEMS, f"{scratch}/{bad_rows}/rejects").loaded == 1
+
+
+def test_fallback_rows_stage_but_do_not_clean(spark, scratch):
+    text = REVIEWS_HEADER + "r1,o1,5,t,m,2018-01-01 00:00:00,\n"
+    path = _write(scratch, "order_reviews", text, newline="\r\n")
+    staged = load_reviews_fallback(spark, path)
+    assert staged.count() == 1
+    from tidemart.plans import cleaning
+
+    assert cleaning.clean_order_reviews_table(staged).count() == 0
+
+
 def test_budget_exceeded_fails_after_writing_rejects(spark, scratch):
     bad = "".join(f"o{i},1,p,s,2017-01-01 00:00:00.000000,n/a,1.00\n" for i in range(5))
     path = _write(scratch, "order_items", ITEMS_HEADER + bad)
