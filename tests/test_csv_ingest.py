@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tidemart import schemas
-from tidemart.plans import pipeline
+from tidemart.plans import cleaning, pipeline
 from tidemart.sources.csv_ingest import RejectBudgetExceeded, ingest_files, load_csv, load_reviews_fallback
 from tidemart.sources.lake import Lake
 
@@ -56,8 +56,6 @@ def test_fallback_rows_stage_but_do_not_clean(spark, scratch):
     path = _write(scratch, "order_reviews", text, newline="\r\n")
     staged = load_reviews_fallback(spark, path)
     assert staged.count() == 1
-    from tidemart.plans import cleaning
-
     assert cleaning.clean_order_reviews_table(staged).count() == 0
 
 

@@ -81,3 +81,44 @@ def test_snapshots_do_not_change_the_table(spark, scratch):
     got = sorted(tuple(r) for r in upserts.current_items(spark, out).collect())
     assert got == sorted(tuple(r) for r in cleaning.clean_order_items_table(_items(spark, all_rows)).collect())
     assert spark.read.parquet(f"{out}/snapshots").select("upto").distinct().count() == 2
+
+
+def test_incremental_reports_follow_late_versions(spark, scratch):
+    from tidemart.plans import reports, warehouse
+    from tidemart.streaming import incremental
+
+    t0, t1 = dt.datetime(2018, 2, 1), dt.datetime(2018, 2, 9)
+    orders = [("o1", "c1", "delivered", t0, None, None, None, t1), ("o2", "c1", "delivered", t0, None, None, None, t1)]
+    static_raw = {
+        "orders": spark.createDataFrame(orders, schemas.ORDERS.schema),
+        "customers": spark.createDataFrame([("c1", "u1", "01001", "x", "SP")], schemas.CUSTOMERS.schema),
+        "products": spark.createDataFrame([("p1", "toys", 1, 1, 1, 1, 1, 1, 1), ("p2", None, 1, 1, 1, 1, 1, 1, 1)], schemas.PRODUCTS.schema),
+        "sellers": spark.createDataFrame([("s1", "01001", "x", "SP")], schemas.SELLERS.schema),
+    }
+    static = cleaning.CleanTables(
+        orders=cleaning.clean_orders_table(static_raw["orders"]),
+        customers=cleaning.clean_customers_table(static_raw["customers"]),
+        products=cleaning.clean_products_table(static_raw["products"]),
+        sellers=cleaning.clean_sellers_table(static_raw["sellers"]),
+        order_items=None,
+        order_payments=None,
+        order_reviews=None,
+    )
+    batches = [
+        [("o1", 1, "p1", "s1", t0, Decimal("10.00"), Decimal("1.00")), ("o2", 1, "p1", "s1", t0, Decimal("5.00"), None)],
+        # A later version moves o1's item to the unnamed category; an orphan order's item is ignored.
+        [("o1", 1, "p2", "s1", t1, Decimal("12.00"), Decimal("2.00")), ("zz", 1, "p1", "s1", t0, Decimal("1.00"), Decimal("1.00"))],
+        [("o1", 1, "p1", "s1", t0, Decimal("99.00"), Decimal("9.00"))],  # an older version arriving late loses
+    ]
+    source, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for rows in batches:
+        _items(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        _drain(incremental.start_sales_reports(spark, source, static, out, ckpt, files_per_batch=1))
+    all_items = cleaning.clean_order_items_table(_items(spark, [r for b in batches for r in b]))
+    clean = cleaning.CleanTables(**{**static.__dict__, "order_items": all_items})
+    want = sorted(tuple(r) for r in reports.category_sales(warehouse.sales_rows(clean)).collect())
+    got = sorted(tuple(r) for r in incremental.current_category_sales(spark, out).collect())
+    assert got == want
+    assert dict((r[0], r[1]) for r in got) == {"Unknown": 1, "toys": 1}
+    days = [tuple(r) for r in incremental.current_daily_item_sales(spark, out).collect()]
+    assert days == [(dt.date(2018, 2, 1), 2, Decimal("19.00"))]

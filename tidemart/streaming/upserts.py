@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart import schemas
 from tidemart.operators.dedup import keep_first_per_key
-from tidemart.plans import cleaning, quality, reports, warehouse
-from tidemart.plans.cleaning import CleanTables
+from tidemart.plans import cleaning, quality
 
 BATCH = "batch_id"
 
@@ -187,90 +186,3 @@ def start_review_ingest(
 def current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     cols = [f.name for f in schemas.STAGED_REVIEWS_SCHEMA.fields]
     return cleaning.reviews_with_defaults(latest_rows(spark, out_dir, ["review_id"], cols))
-
-
-# --- reports kept current after every batch -----------------------------------------------------------------
-
-
-def _latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    log = spark.read.parquet(folder)
-    top = log.agg(F.max(BATCH).alias("b")).collect()[0]["b"]
-    return log.where(F.col(BATCH) == top).drop(BATCH)
-
-
-def start_category_sales(
-    spark: SparkSession,
-    source_dir: str,
-    static: CleanTables,
-    out_dir: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keeps the category sales report current as items arrive, against fixed orders and entities.
-
-    After every batch the report is rebuilt from the current items and written under the batch
-    id; readers take the latest one.
-    """
-
-    def rebuild(s: SparkSession, batch_id: int) -> None:
-        items = current_items(s, out_dir)
-        clean = CleanTables(**{**static.by_name(), "order_items": items})
-        report = reports.category_sales(warehouse.sales_rows(clean))
-        report.coalesce(1).write.mode("overwrite").parquet(
-            f"{out_dir}/report/{BATCH}={batch_id}"
-        )
-
-    return start_items_upsert(spark, source_dir, out_dir, checkpoint, files_per_batch, available_now, after_batch=rebuild)
-
-
-def current_category_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_version(spark, f"{out_dir}/report")
-
-
-def start_daily_item_sales(
-    spark: SparkSession,
-    source_dir: str,
-    orders: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keeps items sold and sales per purchase date current; late items count on their own day.
-
-    No watermark: an item counts on its order's purchase date whenever it arrives. Only the days
-    touched by a batch are recomputed; the other days' totals are carried over unchanged.
-    """
-    order_days = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-
-    def rebuild(s: SparkSession, batch_id: int) -> None:
-        touched = (
-            s.read.parquet(f"{out_dir}/changes/{BATCH}={batch_id}")
-            .select("order_id")
-            .distinct()
-            .join(order_days, "order_id")
-            .select("purchase_date")
-            .distinct()
-        )
-        items = current_items(s, out_dir).join(order_days, "order_id", "inner")
-        fresh = (
-            items.join(touched, "purchase_date", "left_semi")
-            .groupBy("purchase_date")
-            .agg(F.count(F.lit(1)).alias("items_sold"), F.sum(F.col("price") + F.col("freight_value")).alias("sales"))
-        )
-        try:
-            previous = _latest_version(s, f"{out_dir}/daily")
-            carried = previous.join(touched, "purchase_date", "left_anti")
-            table = carried.unionByName(fresh)
-        except Exception:  # first batch: nothing to carry over
-            table = fresh
-        table.write.mode("overwrite").parquet(f"{out_dir}/daily/{BATCH}={batch_id}")
-
-    return start_items_upsert(spark, source_dir, out_dir, checkpoint, files_per_batch, available_now, after_batch=rebuild)
-
-
-def current_daily_item_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_version(spark, f"{out_dir}/daily").select(
-        "purchase_date", "items_sold", F.col("sales").cast("decimal(29,2)").alias("sales")
-    )
