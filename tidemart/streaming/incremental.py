@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidemart import schemas
 from tidemart.plans import cleaning
 from tidemart.plans.cleaning import CleanTables
+from tidemart.session import shared_dir
 from tidemart.streaming.upserts import BATCH, read_stream
 
 try:  # ship this module's per-order function by value, so workers need no installed package
@@ -143,24 +144,39 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
 
 
-def enriched_items(stream: DataFrame, static: CleanTables) -> DataFrame:
-    """Raw item rows passing cleaning's required filter, with their order's purchase date, fact
-    membership of this version and category (stream-static joins; reference tables are small)."""
-    orders = static.orders.select(
-        "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_date"), F.lit(True).alias("has_order")
-    )
+def reference_lookups(static: CleanTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fixed reference data the stream is joined to, prepared once and checkpointed.
+
+    Orders come with their purchase date and whether their customer exists; products with their
+    category. Checkpointing to the shared folder means a micro-batch reads these small lookup
+    tables instead of cleaning the reference tables again, and survives the loss of executors.
+    """
+    shared_dir(static.orders.sparkSession)
     customers = static.customers.select("customer_id", F.lit(True).alias("_has_customer"))
+    orders = (
+        static.orders.select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+        .join(customers, "customer_id", "left")
+        .select(
+            "order_id",
+            "purchase_date",
+            F.lit(True).alias("has_order"),
+            F.coalesce(F.col("_has_customer"), F.lit(False)).alias("_has_customer"),
+        )
+        .checkpoint(eager=True)
+    )
     products = static.products.select(
         "product_id", F.coalesce("product_category_name", F.lit(UNKNOWN)).alias("category"), F.lit(True).alias("_has_product")
-    )
-    sellers = static.sellers.select("seller_id", F.lit(True).alias("_has_seller"))
+    ).checkpoint(eager=True)
+    sellers = static.sellers.select("seller_id", F.lit(True).alias("_has_seller")).checkpoint(eager=True)
+    return orders, products, sellers
+
+
+def enriched_items(stream: DataFrame, static: CleanTables) -> DataFrame:
+    """Raw item rows passing cleaning's required filter, with their order's purchase date, fact
+    membership of this version and category (stream-static joins to the prepared lookups)."""
+    orders, products, sellers = reference_lookups(static)
     rows = stream.where(cleaning.required_filter(schemas.ORDER_ITEMS))
-    joined = (
-        rows.join(orders, "order_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(products, "product_id", "left")
-        .join(sellers, "seller_id", "left")
-    )
+    joined = rows.join(orders, "order_id", "left").join(products, "product_id", "left").join(sellers, "seller_id", "left")
     in_fact = (
         F.coalesce(F.col("has_order"), F.lit(False))
         & F.coalesce(F.col("_has_customer"), F.lit(False))
