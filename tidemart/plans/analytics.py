@@ -64,11 +64,12 @@ def with_customer_windows(rows: DataFrame) -> DataFrame:
 def first_customers_running_sales(rows: DataFrame, limit: int = 100) -> DataFrame:
     """The first ``limit`` rows by (customer_id, purchase_sequence) with the customer measures.
 
-    Only the first customers in id order can appear, at most ``limit`` of them: their ids are
-    found with a top-k over per-customer counts, and the measures run over their rows only.
+    Only customers among the first ``limit`` rows in id order can appear: their ids come from a
+    top-k over the id column (each task keeps its ``limit`` smallest, then they are merged), and
+    the measures run over those customers' rows only.
     """
-    first_ids = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).orderBy("customer_id").limit(limit)
-    chosen = rows.join(F.broadcast(first_ids.select("customer_id")), "customer_id", "left_semi")
+    first_ids = rows.select("customer_id").orderBy("customer_id").limit(limit).distinct()
+    chosen = rows.join(F.broadcast(first_ids), "customer_id", "left_semi")
     return (
         with_customer_windows(chosen)
         .orderBy("customer_id", "purchase_sequence")
