@@ -116,3 +116,15 @@ def test_running_positions_and_moving_mean_match_a_window(spark):
             assert out["category_avg_delivery_days"] == trunc_div(sum(days), n)
             smaller = sum(1 for d in days if d < r[4])
             assert out["delivery_time_percentile"] == pytest.approx(smaller / (n - 1) if n > 1 else 0.0)
+
+
+def test_merge_fact_removes_rows_whose_new_version_leaves_the_fact(spark):
+    schema = ("order_item_key bigint, order_id string, order_item_id int, customer_key int, product_key int, seller_key int, "
+              "product_id string, seller_id string, shipping_limit_date timestamp_ntz, product_price decimal(18,2), "
+              "freight_value decimal(18,2), total_price decimal(18,2), delivery_time_days int, profit_margin decimal(18,2)")
+    row = (1, "a", 1, 1, 1, 1, "p", "s", dt.datetime(2018, 1, 1), Decimal("1.00"), Decimal("1.00"), Decimal("2.00"), 1, Decimal("0.00"))
+    existing = spark.createDataFrame([row, (2, "b", *row[2:])], schema)
+    incoming = spark.createDataFrame([], schema).drop("order_item_key")
+    batch_keys = spark.createDataFrame([("a", 1)], "order_id string, order_item_id int")
+    merged = warehouse.merge_fact(existing, incoming, batch_keys)
+    assert [(r["order_id"], r["order_item_key"]) for r in merged.collect()] == [("b", 2)]

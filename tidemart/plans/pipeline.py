@@ -332,7 +332,7 @@ def merge_batch(lake: Lake, batch_orders: DataFrame, batch_items: DataFrame) ->
         order_reviews=core.order_reviews,
     )
     incoming = warehouse.fact_rows(batch_clean, wh.dim_customers, wh.dim_products, wh.dim_sellers)
-    merged = warehouse.merge_fact(wh.fact_order_items, incoming)
+    merged = warehouse.merge_fact(wh.fact_order_items, incoming, new_items.select("order_id", "order_item_id"))
     run = lake.new_run()
     core_paths = {"orders": lake.write("core", "orders", orders, run), "order_items": lake.write("core", "order_items", items, run)}
     fact_path = lake.write("mart", "fact_order_items", merged, run)

@@ -166,16 +166,19 @@ def build_warehouse(clean: CleanTables) -> Warehouse:
     )
 
 
-def merge_fact(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_fact(existing: DataFrame, incoming: DataFrame, batch_keys: DataFrame | None = None) -> DataFrame:
     """Upserts fact rows (without ``order_item_key``) into a keyed fact, keeping existing keys.
 
-    Rows of ``existing`` whose (order_id, order_item_id) is not incoming stay as they are. An
+    ``batch_keys`` are the (order_id, order_item_id) of every item the batch carries (default: the
+    incoming rows' keys); existing rows with such a key are replaced by the incoming row, or
+    removed if the new version no longer joins into the fact. Other rows stay as they are. An
     incoming row takes the key of the existing row it replaces; rows new to the fact are numbered
     after the largest existing key, in natural-key order. Merging the same rows again changes
     nothing.
     """
     natural = ["order_id", "order_item_id"]
-    kept = existing.join(incoming.select(*natural), natural, "left_anti")
+    touched = (batch_keys if batch_keys is not None else incoming).select(*natural)
+    kept = existing.join(touched, natural, "left_anti")
     old_keys = existing.select(*natural, "order_item_key")
     matched = incoming.join(old_keys, natural, "inner")
     fresh = incoming.join(old_keys.select(*natural), natural, "left_anti")
