@@ -128,3 +128,19 @@ def test_merge_fact_removes_rows_whose_new_version_leaves_the_fact(spark):
     batch_keys = spark.createDataFrame([("a", 1)], "order_id string, order_item_id int")
     merged = warehouse.merge_fact(existing, incoming, batch_keys)
     assert [(r["order_id"], r["order_item_key"]) for r in merged.collect()] == [("b", 2)]
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_rank_by_histogram_matches_rank(spark, descending):
+    from pyspark.sql import Window
+
+    from tidemart.operators.sequences import rank_by_histogram
+
+    # Made-up values: ties, zeros, negatives, decimals, large magnitudes and NULLs.
+    values = [0, 0, 1, 2, 2, 3, -1, -7, 1000, 1000.5, 1e9, None, None, 5, 5, 5, 0.25, -0.25]
+    rows = [("g" if i % 3 else "h", None if v is None else Decimal(str(v))) for i, v in enumerate(values * 3)]
+    df = spark.createDataFrame(rows, "g string, v decimal(20,2)")
+    order = F.col("v").desc() if descending else F.col("v").asc()
+    want = {(r["g"], r["v"]): r["r"] for r in df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(order))).collect()}
+    got = {(r["g"], r["v"]): r["_rank"] for r in rank_by_histogram(df, "g", "v", descending=descending).collect()}
+    assert got == want

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidemart.functions.columns import int_mean, share, truncated_ratio
+from tidemart.operators.sequences import rank_by_histogram
 from tidemart.plans import cleaning, warehouse
 from tidemart.plans.sqltext import with_ctes
 
@@ -118,16 +119,19 @@ def late_share_by(sales: DataFrame, group: str) -> DataFrame:
 def product_rank_in_category(sales: DataFrame) -> DataFrame:
     """Every sold product ranked by sales within its category; ties share a rank and leave gaps.
 
-    The window runs over one row per product (already aggregated), so its partitions hold
-    products, not items.
+    Ranks come from a per-(category, sales) histogram spread over sales-magnitude buckets
+    (``operators.sequences.rank_by_histogram``), so a category holding most products is still
+    ranked by many tasks.
     """
     per_product = (
         _category(sales)
         .groupBy("product_category", "product_id")
         .agg(F.count(F.lit(1)).alias("items_sold"), F.sum("total_price").alias("product_sales"))
     )
-    w = Window.partitionBy("product_category").orderBy(F.col("product_sales").desc())
-    return per_product.withColumn("category_rank", F.rank().over(w).cast("int"))
+    ranks = rank_by_histogram(per_product, "product_category", "product_sales", descending=True)
+    return per_product.join(ranks, ["product_category", "product_sales"]).withColumn(
+        "category_rank", F.col("_rank").cast("int")
+    ).drop("_rank")
 
 
 def freight_share_per_state(sales: DataFrame) -> DataFrame:
