@@ -23,7 +23,7 @@ from tidemart.operators.checks import null_counts, over_length_counts, repeated_
 from tidemart.plans import analytics, cleaning, measures, quality, reports, warehouse
 from tidemart.plans.cleaning import CleanTables
 from tidemart.plans.sqltext import with_ctes
-from tidemart.session import warehouse_root
+from tidemart.session import shared_dir
 from tidemart.sources import csv_ingest
 from tidemart.sources.lake import Lake
 from tidemart.sources.tables import RawTables, read_all
@@ -72,12 +72,12 @@ def run_concurrently(jobs: dict, workers: int = 8) -> dict:
 
 
 def lake_for(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> Lake:
-    """The lake of one source: the given root, or a folder of the SQL warehouse named for the
-    source and the Spark application, so stages run in one application build on each other and a
-    new application starts from nothing."""
+    """The lake of one source: the given root, or a folder of the session's shared folder
+    (``spark.checkpoint.dir``) named for the source and the Spark application, so stages run in
+    one application build on each other and a new application starts from nothing."""
     if lake_root is None:
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        lake_root = f"{warehouse_root(spark)}/{spark.sparkContext.applicationId}/{tag}"
+        lake_root = f"{shared_dir(spark)}/tidemart-lake/{spark.sparkContext.applicationId}/{tag}"
     return Lake(spark, lake_root)
 
 

@@ -43,8 +43,3 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared folder for one run's intermediate tables."""
     return f"{shared_dir(spark)}/tidemart/{purpose}/{uuid.uuid4().hex}"
-
-
-def warehouse_root(spark: SparkSession) -> str:
-    """Default root of published tables: a folder inside the session's SQL warehouse."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemart"
