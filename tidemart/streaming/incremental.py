@@ -31,7 +31,7 @@ from tidemart import schemas
 from tidemart.plans import cleaning
 from tidemart.plans.cleaning import CleanTables
 from tidemart.session import shared_dir
-from tidemart.streaming.upserts import BATCH, read_stream
+from tidemart.streaming.upserts import BATCH, read_stream, start_query
 
 try:  # ship this module's per-order function by value, so workers need no installed package
     from pyspark import cloudpickle
@@ -259,6 +259,7 @@ def start_sales_reports(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keeps the category sales report and daily item sales current as item rows arrive."""
     items = enriched_items(read_stream(spark, source_dir, schemas.ORDER_ITEMS, files_per_batch), static)
@@ -272,7 +273,7 @@ def start_sales_reports(
         .foreachBatch(lambda df, batch_id: _apply(df, batch_id, out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_query(writer, spark, state_partitions)
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,10 +109,30 @@ def _write_changes(
     return handle
 
 
-def _start(stream: DataFrame, name: str, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
+def start_query(writer, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
+    """Starts a streaming query, its stateful operators using ``state_partitions`` partitions.
+
+    The state partition count is fixed when a query first starts (the checkpoint keeps it), so it
+    is set only around the start and the session's own setting is restored right after. None
+    keeps the session's setting.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start(
+    stream: DataFrame, name: str, checkpoint: str, handler, available_now: bool, state_partitions: int | None = None
+) -> StreamingQuery:
     writer = stream.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_query(writer, stream.sparkSession, state_partitions)
 
 
 def read_stream(spark: SparkSession, source_dir: str, spec: schemas.TableSpec, files_per_batch: int | None) -> DataFrame:
@@ -135,13 +155,14 @@ def start_items_upsert(
     available_now: bool = True,
     after_batch: Callable[[SparkSession, int], None] | None = None,
     compact_every: int = COMPACT_EVERY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keeps ``out_dir`` current with the best version of every (order_id, order_item_id)."""
     spec = schemas.ORDER_ITEMS
     rows = read_stream(spark, source_dir, spec, files_per_batch).where(cleaning.required_filter(spec))
     best = best_versions(rows, list(spec.key), ITEM_ORDER, spec.columns)
     handler = _write_changes(out_dir, list(spec.key), spec.columns, after_batch, compact_every)
-    return _start(best, "clean_order_items_upsert", checkpoint, handler, available_now)
+    return _start(best, "clean_order_items_upsert", checkpoint, handler, available_now, state_partitions)
 
 
 def current_items(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -160,6 +181,7 @@ def start_review_ingest(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Types arriving review text, keeps the latest version per review_id, quarantines rejects.
 
@@ -170,7 +192,8 @@ def start_review_ingest(
     staged = cleaning.stage_reviews(text).where(cleaning.required_filter(spec))
     best = best_versions(staged, list(spec.key), REVIEW_ORDER, [f.name for f in schemas.STAGED_REVIEWS_SCHEMA.fields])
     review_cols = [f.name for f in schemas.STAGED_REVIEWS_SCHEMA.fields]
-    upsert = _start(best, "review_upsert", f"{checkpoint}/upsert", _write_changes(out_dir, ["review_id"], review_cols), available_now)
+    handler = _write_changes(out_dir, ["review_id"], review_cols)
+    upsert = _start(best, "review_upsert", f"{checkpoint}/upsert", handler, available_now, state_partitions)
     rejects = quality.review_rejects(read_stream(spark, source_dir, spec, files_per_batch))
     writer = (
         rejects.writeStream.queryName("review_rejects")
