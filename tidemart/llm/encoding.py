@@ -12,6 +12,7 @@ import functools
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Words remembered by each Python worker: up to some 200 MB. Others are encoded each time.
 REMEMBERED = 1_000_000
 #: Bytes of text encoded at once, longer single texts apart.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 
 
 class Encoder:
@@ -38,6 +39,7 @@ class Encoder:
             and spec["normalizer"] is None
             and spec["post_processor"] is None
         )
+        self.vocabulary = self.tokenizer.get_vocab_size()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         if self.by_piece:
@@ -66,16 +68,26 @@ class Encoder:
 
     def _texts(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text, or word with its space, as little-endian 32-bit integers."""
-        new = {t: [t] if t[1:].isalpha() and t[0] == " " else PIECE.findall(t) for t in texts if t not in self.known}
-        pieces = list({p for cut in new.values() for p in cut} - self.known.keys())
+        ids = list(map(self.known.get, texts))
+        new = [i for i, known in enumerate(ids) if known is None]
+        cuts = [self._cut(texts[i]) for i in new]
+        pieces = list(set(chain.from_iterable(cuts)) - self.known.keys())
         found = dict(zip(pieces, self._merge(pieces))) if pieces else {}
-        for text, cut in new.items():
-            found[text] = b"".join([self.known.get(p) or found[p] for p in cut])
-        ids = [self.known[t] if t in self.known else found[t] for t in texts]
+        for i, cut in zip(new, cuts):
+            ids[i] = b"".join([self.known.get(p) or found[p] for p in cut]) if len(cut) > 1 else found[cut[0]] if cut else b""
         if len(self.known) < REMEMBERED:
-            self.known.update((t, i) for t, i in found.items() if len(t) < 64)
+            self.known.update(found)
+            self.known.update((texts[i], ids[i]) for i in new if len(texts[i]) < 64)
         return ids
 
+    def _cut(self, text: str) -> tuple[str, ...]:
+        if text[:1] == " ":  # most words are letters, perhaps with a mark behind them
+            if text[1:].isalpha():
+                return (text,)
+            if text[1:-1].isalpha() and text[-1] in ",.;:!?":
+                return text[:-1], text[-1]
+        return tuple(PIECE.findall(text))
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
