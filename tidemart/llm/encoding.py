@@ -22,10 +22,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: How byte-level BPE tokenizers split a text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words remembered by each Python worker: up to some 200 MB. Others are encoded each time.
-REMEMBERED = 1_000_000
+#: Words remembered by each Python worker: some 120 MB. Others are encoded each time.
+REMEMBERED = 600_000
 #: Bytes of text encoded at once, longer single texts apart.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Encoder:
