@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
-from tidemart.llm.pii import base_spans, find_personal_data, labeler_reliabilities, luhn
+from tidemart.llm.pii import base_spans, find_personal_data, labeler_reliabilities, luhn, personal_data
 
 # All addresses and numbers here are made up.
 TEXT = "été jo.x+1@mail.example.com, 10.0.0.255 and 10.0.0.256; card 4111 1111-1111 1111 or 4111111111111112, +49 (30) 1234-567."
@@ -44,3 +46,12 @@ def test_documents(spark, odd_docs):
     added = {made_up[0][1][s.start : s.end] for r in found for s in r.spans if not s.base}
     assert "030 1234 5678" in added and "jo (at) example.org" in added
     assert find_personal_data(odd_docs.limit(0)).count() == 0
+
+
+def test_digests(spark, scratch):
+    rows = [(1, TEXT), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in personal_data(spark, scratch).collect()}
+    listed = ",".join(f"{k}:{a}:{b}" for k, a, b in base_spans(TEXT))
+    assert tuple(found[1][1:6]) == (1, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest())
+    assert tuple(found[2][1:]) == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")

@@ -50,7 +50,11 @@ def _shingles(words: Column) -> Column:
 
 def _bands(window: Column) -> Column:
     """For each band, a hash of its MinHash values over the window's shingles."""
-    least = [F.array_min(F.transform(window, lambda s, k=k: F.xxhash64(s, F.lit(k)))) for k in range(BANDS * ROWS)]
+
+    def least_hash(k: int) -> Column:
+        return F.array_min(F.transform(window, lambda s: F.xxhash64(s, F.lit(k))))
+
+    least = [least_hash(k) for k in range(BANDS * ROWS)]
     return F.array(*[F.xxhash64(F.lit(b), F.size(window), *least[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)])
 
 
