@@ -23,7 +23,7 @@ from tidemart.operators.checks import null_counts, over_length_counts, repeated_
 from tidemart.plans import analytics, cleaning, measures, quality, reports, warehouse
 from tidemart.plans.cleaning import CleanTables
 from tidemart.plans.sqltext import with_ctes
-from tidemart.session import shared_dir
+from tidemart.session import scratch_path, shared_dir
 from tidemart.sources import csv_ingest
 from tidemart.sources.lake import Lake
 from tidemart.sources.tables import RawTables, read_all
@@ -39,13 +39,17 @@ SNAPSHOT_TABLE = "order_items_with_calculations"
 
 
 def _violations(df: DataFrame, spec: schemas.TableSpec) -> list[str]:
-    """Readable list of key, NULL and length violations of a table (bounded to a sample of keys)."""
+    """Readable list of key, NULL and length violations of a table. All repeated keys are written to the
+    shared folder; the message names that listing and its first keys."""
     problems: list[str] = []
     dup = repeated_keys(df, spec.key, spec.clean_name)
+    listing = scratch_path(df.sparkSession, "repeated-keys")
+    dup.write.parquet(listing)
+    dup = df.sparkSession.read.parquet(listing)
     n_dup = dup.count()
     if n_dup:
         sample = [r["key_text"] for r in dup.orderBy("key_text").limit(20).collect()]
-        problems.append(f"{n_dup} repeated keys, e.g. {sample}")
+        problems.append(f"{n_dup} repeated keys, all listed in {listing}, e.g. {sample}")
     checks = union_all(
         [
             null_counts(df, spec.not_null, spec.clean_name).where(F.col("null_count") > 0).select(

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.sources.tables import read_if_written
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType()),
@@ -61,10 +63,10 @@ class Lake:
 
     def current_paths(self, layer: str) -> dict[str, str]:
         """The folders of the layer's tables as of the latest commit (empty if never committed)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits).where(F.col("layer") == layer)
-        except Exception:  # no commit has been written yet
+        log = read_if_written(self.spark.read.schema(_COMMIT_SCHEMA), self._commits)
+        if log is None:
             return {}
+        log = log.where(F.col("layer") == layer)
         latest = log.agg(F.max("sequence").alias("s")).collect()[0]["s"]
         if latest is None:
             return {}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.readwriter import DataFrameReader
 
 from tidemart import schemas
 
@@ -14,6 +16,17 @@ def read_raw(spark: SparkSession, source_dir: str, spec: schemas.TableSpec) -> D
     return spark.read.schema(spec.schema).parquet(f"{source_dir.rstrip('/')}/{spec.raw_name}.parquet")
 
 
+def read_if_written(reader: DataFrameReader, path: str, kind: str = "parquet") -> DataFrame | None:
+    """A table that a job writes over time, or None if it hasn't been written yet. Any other error,
+    such as a damaged file or a store that can't be reached, is raised: it isn't an empty history."""
+    try:
+        return reader.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The seven raw tables of one delivery."""

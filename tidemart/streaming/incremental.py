@@ -31,6 +31,7 @@ from tidemart import schemas
 from tidemart.plans import cleaning
 from tidemart.plans.cleaning import CleanTables
 from tidemart.session import shared_dir
+from tidemart.sources.tables import read_if_written
 from tidemart.streaming.upserts import BATCH, read_stream, start_query
 
 try:  # ship this module's per-order function by value, so workers need no installed package
@@ -205,9 +206,8 @@ DAILY_SCHEMA = "purchase_date date, items_sold bigint, sales decimal(29,2)"
 
 def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """The report version written by the latest batch before ``batch_id`` (empty if none)."""
-    try:
-        log = spark.read.parquet(folder)
-    except Exception:  # no version has been written yet
+    log = read_if_written(spark.read, folder)
+    if log is None:
         return spark.createDataFrame([], schema)
     earlier = log.where(F.col(BATCH) < batch_id)
     top = earlier.agg(F.max(BATCH).alias("b")).collect()[0]["b"]
