@@ -32,7 +32,7 @@ LENGTH = 100
 #: Bytes of a hashed piece.
 PIECE = 32
 #: Bytes of text in a part, unless one document has more.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 #: Bytes of text for each group of hashes.
 GROUP_BYTES = 8 << 20
 #: Largest reply to all parts that is broadcast; a larger one is joined by a shuffle.
@@ -108,7 +108,7 @@ def repeats(text: np.ndarray, at: np.ndarray, age: np.ndarray, length: int = LEN
         key = key << np.uint64(32) | names[sampled % 3 - 1, sampled // 3]
         for i in range(lead + covered, length):
             key = key << np.uint64(8) | padded[place + i]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))  # neighbours that differ
         ages = age[chosen][order]
@@ -174,11 +174,12 @@ def find_passages(row: pd.Series, buckets: int) -> Iterator[tuple]:
     the part itself is settled: its runs are in a bucket of their own, below zero."""
     text, sizes = np.frombuffer(row["text"], np.uint8), np.frombuffer(row["sizes"], np.int64)
     smallest, _ = smallest_hashes(text)
-    known = np.unique(answers(row, np.uint64))
+    known = np.sort(answers(row, np.uint64))
     if not len(known) or not len(smallest):
         return
     ends = np.cumsum(sizes)
-    at = np.flatnonzero(known[np.minimum(np.searchsorted(known, smallest), len(known) - 1)] == smallest)
+    first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+    at = np.flatnonzero(np.repeat(among(smallest[first], known), np.diff(np.append(first, len(smallest)))))
     doc = np.searchsorted(ends, at, side="right")
     inside = at + LENGTH <= ends[doc]
     at, doc = at[inside], doc[inside]
@@ -201,6 +202,11 @@ def find_passages(row: pd.Series, buckets: int) -> Iterator[tuple]:
         yield row["part"], bucket, *(c.tobytes() for c in columns)
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is sorted."""
+    return np.append(known, np.uint64(0))[np.searchsorted(known, values)] == values if len(known) else np.zeros(len(values), bool)
+
+
 def answers(row: pd.Series, kind: type) -> np.ndarray:
     """What the other parts' tasks found for this part."""
     return np.frombuffer(b"".join(row["found"]) if row["found"] is not None else b"", kind)
@@ -218,10 +224,10 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def cover(at: np.ndarray, size: int) -> np.ndarray:
     """Which bytes lie in a string that starts at one of these places."""
-    change = np.zeros(size + 1, np.int32)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + LENGTH, -1)
-    return np.cumsum(change[:-1]) > 0
+    started = np.zeros(size + LENGTH, np.int32)
+    started[at + LENGTH] = 1
+    started = np.cumsum(started)
+    return started[LENGTH:] > started[:-LENGTH]
 
 
 def runs(at: np.ndarray) -> np.ndarray:
@@ -239,21 +245,33 @@ def shared_hashes(rows: pd.DataFrame) -> pd.DataFrame:
     """For each part those of its hashes that occur at several places of the corpus."""
     values, counts = np.unique(np.concatenate([numbers(rows["hashes"], np.uint64), numbers(rows["often"], np.uint64)]), return_counts=True)
     shared = values[counts > 1]
-    found = [np.intersect1d(np.frombuffer(h, np.uint64), shared, assume_unique=True).tobytes() for h in rows["hashes"]]
+    found = [own[among(own, shared)].tobytes() for own in (np.frombuffer(h, np.uint64) for h in rows["hashes"])]
     return pd.DataFrame({"part": rows["part"], "found": found})
 
 
+def later_copies(text: np.ndarray, sizes: np.ndarray, age: np.ndarray) -> np.ndarray:
+    """Which passages equal an older one from end to end; their strings need no sorting."""
+    whole, ends, oldest = text.tobytes(), np.cumsum(sizes).tolist(), {}
+    again = np.zeros(len(sizes), bool)
+    order = np.argsort(age)
+    for i, own in zip(order.tolist(), age[order].tolist()):
+        again[i] = oldest.setdefault(whole[ends[i] - sizes[i] : ends[i]], own) < own
+    return again
+
+
 def repeated_across_parts(rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of places, by part, whose strings start earlier in another part."""
     if rows["bucket"].iloc[0] < 0:
         return pd.DataFrame({"part": rows["part"], "found": rows["places"]})
-    sizes = numbers(rows["sizes"])
-    windows = sizes - LENGTH + 1
-    place = spread(numbers(rows["places"]), windows)
-    part = np.repeat(np.repeat(rows["part"].to_numpy(), [len(p) // 8 for p in rows["places"]]), windows)
-    age = ages(np.repeat(numbers(rows["doc_ids"]), windows), spread(numbers(rows["starts"]), windows))
-    again = repeats(numbers(rows["text"], np.uint8), spread(np.cumsum(sizes) - sizes, windows), age)
-    part, place = part[again], place[again]
+    sizes, places, starts = (numbers(rows[name]) for name in ("sizes", "places", "starts"))
+    part = np.repeat(rows["part"].to_numpy(), [len(p) // 8 for p in rows["places"]])
+    text, age, windows = numbers(rows["text"], np.uint8), ages(numbers(rows["doc_ids"]), starts), sizes - LENGTH + 1
+    again = later_copies(text, sizes, age)
+    left = np.flatnonzero(~again)
+    at = spread((np.cumsum(sizes) - sizes)[left], sizes[left])
+    found = repeats(text[at], spread(np.cumsum(sizes[left]) - sizes[left], windows[left]), spread(age[left], windows[left]))
+    place = np.concatenate([spread(places[again], windows[again]), spread(places[left], windows[left])[found]])
+    part = np.concatenate([np.repeat(part[again], windows[again]), np.repeat(part[left], windows[left])[found]])
     order = np.argsort(part, kind="stable")
     groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(part) else []
     return pd.DataFrame({"part": [part[g[0]] for g in groups], "found": [runs(place[g]).tobytes() for g in groups]}).astype({"part": "int64"})
