@@ -86,13 +86,27 @@ def test_reviews_keep_quoted_text_empty_versus_null_and_crlf(spark, scratch):
     assert result.rejected == 0 and len(rows) == 3
     assert rows["r1"]["review_comment_title"] == "" and rows["r2"]["review_comment_title"] is None
     assert rows["r2"]["review_score"] == " 4"
-    # Spark's CSV parser reads a row terminator inside a quoted field as one LF; its writer writes
-    # an LF inside text as the terminator, so files it writes load back unchanged.
-    assert rows["r2"]["review_comment_message"] == 'says "hi", then\nleaves \U0001F600'
+    assert rows["r2"]["review_comment_message"] == 'says "hi", then\r\nleaves \U0001F600'
     assert rows["r2"]["review_answer_timestamp"] is None
     assert rows["r3"]["review_comment_message"] == "a\u0000b"
 
 
+def test_line_breaks_inside_review_text_stay_as_they_are(spark, scratch):
+    # Made-up messages with both kinds of line break.
+    text = REVIEWS_HEADER.replace("\n", "\r\n") + 'r1,o1,5,,"a\r\nb",,\r\nr2,o2,5,,"a\nb\n",,\r\n'
+    path = _write(scratch, "order_reviews", text)
+    result = load_csv(spark, path, schemas.ORDER_REVIEWS, f"{scratch}/rejects")
+    assert {r.review_id: r.review_comment_message for r in result.rows.collect()} == {"r1": "a\r\nb", "r2": "a\nb\n"}
+
+
+def test_recovered_reviews_are_staged_as_text(spark, scratch):
+    bad = "".join(f"r{i},o{i},5,t,m,,,one,field,too,many\n" for i in range(1001))
+    path = _write(scratch, "order_reviews", REVIEWS_HEADER + bad, newline="\r\n")
+    outcome = ingest_files(spark, {"order_reviews": path}, f"{scratch}/rejects")
+    assert outcome.staging["order_reviews"].schema == schemas.ORDER_REVIEWS.schema
+    assert outcome.staged_reviews.where("review_score = 5").count() == 1001
+
+
 def test_reviews_fallback_reads_three_fields(spark, scratch):
     text = REVIEWS_HEADER + 'r1,o1, 5,t,"m, with comma",2018-01-01 00:00:00,\nr2,o2,4.5,,,bad,\n'
     path = _write(scratch, "order_reviews", text, newline="\r\n")

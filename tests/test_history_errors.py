@@ -10,7 +10,7 @@ import pytest
 from tidemart import schemas
 from tidemart.plans.pipeline import _violations
 from tidemart.sources.lake import Lake
-from tidemart.streaming.incremental import REPORT_SCHEMA, _previous
+from tidemart.streaming.incremental import BATCH, REPORT_SCHEMA, _latest, _previous
 
 
 def _damaged(folder: str) -> str:
@@ -36,3 +36,12 @@ def test_every_repeated_key_is_listed(spark):
     message = _violations(orders, schemas.ORDERS)[0]
     assert message.startswith("21 repeated keys")
     assert spark.read.parquet(re.search("listed in ([^,]+),", message)[1]).count() == 21
+
+
+def test_an_emptied_report_stays_empty(spark, scratch):
+    row = ("toys", 1, 1, None, None, None)
+    for batch, rows in enumerate([[row], []]):
+        spark.createDataFrame(rows, REPORT_SCHEMA).write.parquet(f"{scratch}/report/{BATCH}={batch}")
+    assert _previous(spark, f"{scratch}/report", 1, REPORT_SCHEMA).count() == 1
+    assert _previous(spark, f"{scratch}/report", 2, REPORT_SCHEMA).count() == 0
+    assert _latest(spark, f"{scratch}/report").count() == 0

@@ -189,18 +189,17 @@ LOOKUP_COLUMNS = [
 def write_lookup_layout(table: DataFrame, path: str, files: int | None = None) -> None:
     """Writes the snapshot for key lookups.
 
-    Files are range-partitioned and sorted on (order_id, order_item_id), so an order lookup
-    touches one file and its min/max statistics prune the rest; product_id and seller_id carry
-    Parquet bloom filters, so a lookup by one product or seller skips row groups that lack it.
+    Each file holds a range of sellers and, within a large seller, of its products and orders, so a lookup by
+    seller skips the other files by their min/max statistics. A product has few sellers; its bloom filters, and
+    those of order_id, skip files that lack it. Rows are sorted by (order_id, order_item_id) within each file.
     """
-    ranged = table.repartitionByRange(files, "order_id", "order_item_id") if files else table.repartitionByRange(
-        "order_id", "order_item_id"
-    )
+    keys = ["seller_id", "product_id", "order_id"]
+    ranged = table.repartitionByRange(files, *keys) if files else table.repartitionByRange(*keys)
     (
         ranged.sortWithinPartitions("order_id", "order_item_id")
         .write.mode("overwrite")
+        .option("parquet.bloom.filter.enabled#order_id", "true")
         .option("parquet.bloom.filter.enabled#product_id", "true")
-        .option("parquet.bloom.filter.enabled#seller_id", "true")
         .parquet(path)
     )
 

@@ -239,17 +239,14 @@ def sales_rows(clean: CleanTables) -> DataFrame:
     """The fact's rows, by natural keys, with customer, product and seller attributes.
 
     Same rows as the fact (inner joins to order, customer, product and seller); column pruning
-    keeps only what a report reads.
+    keeps only what a report reads. Orders come last: rows are then spread by order, so those of a
+    seller with a large share of all items don't meet before a report has summed them in part.
     """
     customers = clean.customers.select("customer_id", "customer_unique_id", "customer_state", "customer_city")
     products = clean.products.select("product_id", "product_category_name")
     sellers = clean.sellers.select("seller_id", "seller_state", "seller_city")
-    joined = (
-        _items_with_orders(clean)
-        .join(customers, "customer_id", "inner")
-        .join(products, "product_id", "inner")
-        .join(sellers, "seller_id", "inner")
-    )
+    items = clean.order_items.join(products, "product_id", "inner").join(sellers, "seller_id", "inner")
+    joined = items.join(clean.orders.join(customers, "customer_id", "inner"), "order_id", "inner")
     return _measures(joined).select(*SALES_COLUMNS)
 
 

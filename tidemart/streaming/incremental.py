@@ -16,6 +16,7 @@ joins and sums stay in the JVM.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from decimal import Decimal
@@ -204,16 +205,20 @@ REPORT_SCHEMA = "product_category string, order_count bigint, product_count bigi
 DAILY_SCHEMA = "purchase_date date, items_sold bigint, sales decimal(29,2)"
 
 
+def _versions(log: DataFrame) -> list[int]:
+    """The batches that wrote a version, by their files: a version without rows counts too."""
+    return [int(v) for file in log.inputFiles() for v in re.findall(f"/{BATCH}=([0-9]+)/", file)]
+
+
 def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """The report version written by the latest batch before ``batch_id`` (empty if none)."""
     log = read_if_written(spark.read, folder)
     if log is None:
         return spark.createDataFrame([], schema)
-    earlier = log.where(F.col(BATCH) < batch_id)
-    top = earlier.agg(F.max(BATCH).alias("b")).collect()[0]["b"]
-    if top is None:
+    earlier = [v for v in _versions(log) if v < batch_id]
+    if not earlier:
         return spark.createDataFrame([], schema)
-    return earlier.where(F.col(BATCH) == top).drop(BATCH)
+    return log.where(F.col(BATCH) == max(earlier)).drop(BATCH)
 
 
 def _apply(deltas: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -278,8 +283,7 @@ def start_sales_reports(
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
     log = spark.read.parquet(folder)
-    top = log.agg(F.max(BATCH).alias("b")).collect()[0]["b"]
-    return log.where(F.col(BATCH) == top).drop(BATCH)
+    return log.where(F.col(BATCH) == max(_versions(log))).drop(BATCH)
 
 
 def current_category_sales(spark: SparkSession, out_dir: str) -> DataFrame:
