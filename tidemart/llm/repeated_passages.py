@@ -34,7 +34,7 @@ PIECE = 32
 #: Bytes of text in a part, unless one document has more.
 PART_BYTES = 2 << 20
 #: Bytes of text for each group of hashes.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 #: Largest reply to all parts that is broadcast; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 #: Stands for a missing doc_id.
@@ -189,7 +189,7 @@ def find_passages(row: pd.Series, buckets: int) -> Iterator[tuple]:
     start = at - (ends - sizes)[doc]
     covered = cover(at, len(text))
     place = np.cumsum(covered) - 1
-    again = repeats(text[covered], place[at], ages(ids[doc], start))
+    again = repeats(text[covered], place[at], ages(ids, 0)[doc] + start)
     yield row["part"], -1 - row["part"], runs(at[again]).tobytes(), b"", b"", b"", b""
 
     at, doc, start = at[~again], doc[~again], start[~again]
@@ -212,7 +212,7 @@ def answers(row: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(row["found"]) if row["found"] is not None else b"", kind)
 
 
-def ages(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def ages(ids: np.ndarray, starts: np.ndarray | int) -> np.ndarray:
     """Numbers in the order of doc_id and start."""
     return np.unique(ids, return_inverse=True)[1].astype(np.int64) << 32 | starts
 
