@@ -35,3 +35,9 @@ def test_odd_rows(spark, odd_docs):
     assert kept.count() == odd_docs.count() - 3 and kept.columns == odd_docs.columns
     assert find_benchmark_items(odd_docs, benchmark.limit(0)).count() == 0
     assert find_benchmark_items(odd_docs.limit(0), benchmark).count() == 0
+
+
+def test_rows_without_a_doc_id_are_judged_by_their_own_text(spark):
+    docs = spark.createDataFrame([(None, "one two three four five"), (None, "clean"), (4, "one two three four five"), (4, "clean too")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
+    assert sorted(r.text for r in drop_contaminated(docs, benchmark).collect()) == ["clean", "clean too"]

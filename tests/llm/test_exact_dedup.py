@@ -45,5 +45,13 @@ def test_one_row_stays_for_each_text(spark):
     assert len({text for _, text in rows}) == len(rows) == 6
 
 
+def test_a_copy_takes_no_other_row_along(spark):
+    rows = [(1, "same"), (None, "sa me"), (None, "other"), (None, "other"), (None, "third"), (7, "same"), (7, "fourth"), (8, "fifth"), (8, "fifth")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, _row int")
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("fifth", 8), ("fourth", 7), ("other", None), ("sa me", None), ("third", None)]
+
+
 def test_no_rows(spark):
     assert find_exact_copies(made_up(spark).limit(0)).count() == 0

@@ -42,3 +42,14 @@ def test_odd_rows(spark, odd_docs, known):
     assert scores.where("score is null or isnan(score)").count() == 0
     assert drop_toxic(odd_docs, labels).columns == odd_docs.columns
     assert score_toxicity(odd_docs.limit(0), labels).count() == 0
+
+
+def test_rows_without_a_doc_id_are_judged_by_their_own_text(spark):
+    # Made-up texts: a third of the labelled ones hold an insult.
+    rows = [(i, f"you are {'an idiot' if i % 3 == 0 else 'very kind'} today") for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    more = [(None, "you are an idiot today"), (None, "you are very kind today"), (5, "you are an idiot today")]
+    docs = spark.createDataFrame(rows + more, "doc_id long, text string")
+    kept = drop_toxic(docs, labels).collect()
+    assert len(kept) == 201 and not any("idiot" in r.text for r in kept)
+    assert [r.text for r in kept if r.doc_id is None] == ["you are very kind today"]

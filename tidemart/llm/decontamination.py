@@ -26,10 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.storage import documents, small, stored
+from tidemart.llm.storage import documents
 
 WORD = re.compile(r"\w+")
 #: Megabytes of benchmark text that executors can each hold.
@@ -154,13 +155,18 @@ class BenchmarkIndex:
         return [sorted(f) for f in found]
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, items) for each row of ``docs`` that holds items of ``benchmark`` (item_id, text)."""
+def _shared_items(benchmark: DataFrame) -> Broadcast[list[tuple[int, str]]]:
+    """The items of ``benchmark``, sent to all executors."""
     benchmark = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()["bytes"]
     if size > MOST_BENCHMARK_MB << 20:
         raise ValueError(f"the benchmark has {size >> 20} MB of text; search it in parts of {MOST_BENCHMARK_MB} MB at most")
-    items = docs.sparkSession.sparkContext.broadcast(sorted(map(tuple, benchmark.distinct().collect())))
+    return benchmark.sparkSession.sparkContext.broadcast(sorted(map(tuple, benchmark.distinct().collect())))
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, items) for each row of ``docs`` that holds items of ``benchmark`` (item_id, text)."""
+    items = _shared_items(benchmark)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = BenchmarkIndex(items.value, similarity)
@@ -173,10 +179,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    gone = find_benchmark_items(docs, benchmark, similarity).select(F.col("doc_id").alias("_gone")).distinct()
-    gone = stored(gone, "contaminated")
-    return docs.join(small(gone), docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+    """The rows of ``docs`` that hold no benchmark item, with all their columns. Each row is judged by its own
+    text, whatever its doc_id."""
+    items = _shared_items(benchmark)
+
+    @F.pandas_udf("boolean")
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = BenchmarkIndex(items.value, similarity)
+        for text in texts:
+            yield pd.Series([not found for found in index.matches(text.tolist())], dtype=bool)
+
+    return docs.where(clean("text"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

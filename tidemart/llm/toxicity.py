@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm.storage import documents, small, stored
+from tidemart.llm.storage import documents, stored
 
 #: A term is the start of a word, so that inflected forms count as one term.
 TERM = re.compile(r"(?<!\w)\w{1,4}")
@@ -152,9 +153,13 @@ def _distinguishing_terms(examples: DataFrame) -> list[str]:
     return sorted(r["term"] for r in chosen.orderBy(F.desc("strength"), "term").limit(TERMS).collect())
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row for each row of ``docs``: doc_id, score (0 to 1), predicted (1 from 0.5 on) and evidence (doc_ids
-    of the nearest examples). Only ``labels`` (doc_id, toxic; NULLs are ignored) are learned from."""
+def _counts(text: str | None, terms: dict[str, int]) -> tuple[tuple[int, int], ...]:
+    """((term, times), ...) of a text."""
+    return tuple(sorted(Counter(terms[w] for w in TERM.findall((text or "").lower()) if w in terms).items()))
+
+
+def _learn(docs: DataFrame, labels: DataFrame) -> Broadcast[tuple[dict[str, int], NearestExamples]]:
+    """The terms and the index over the labelled documents, sent to all executors."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = stored(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(EXAMPLES), "toxicity-labels")
@@ -163,8 +168,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [Counter(terms[w] for w in TERM.findall((t or "").lower()) if w in terms) for t in frame["text"]]
-            rows = [sorted(c.items()) for c in found]
+            rows = [_counts(t, terms) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "terms": [[t for t, _ in r] for r in rows], "times": [[n for _, n in r] for r in rows]})
 
     described = stored(docs.mapInPandas(describe, "doc_id long, terms array<int>, times array<int>"), "toxicity-terms")
@@ -173,22 +177,36 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         frequencies[r["term"]] = r["count"]
     learned = described.join(F.broadcast(chosen), "doc_id").collect()  # at most EXAMPLES short rows
     rows = sorted((r["doc_id"], tuple(zip(r["terms"], r["times"])), r["toxic"]) for r in learned)
-    index = docs.sparkSession.sparkContext.broadcast(NearestExamples(rows, frequencies, described.count()))
+    return docs.sparkSession.sparkContext.broadcast((terms, NearestExamples(rows, frequencies, described.count())))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row for each row of ``docs``: doc_id, score (0 to 1), predicted (1 from 0.5 on) and evidence (doc_ids
+    of the nearest examples). Only ``labels`` (doc_id, toxic; NULLs are ignored) are learned from."""
+    learned = _learn(docs, labels)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, index = learned.value
         for frame in frames:
-            found = [index.value.score(tuple(zip(t, n))) for t, n in zip(frame["terms"].map(list), frame["times"].map(list))]
+            found = [index.score(_counts(t, terms)) for t in frame["text"]]
             scores = np.array([s for s, _ in found], float)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype("int32"), "evidence": [e for _, e in found]})
 
-    return described.mapInPandas(score, "doc_id long, score double, predicted int, evidence array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, score double, predicted int, evidence array<long>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't predicted to be toxic, with all their columns."""
-    gone = score_toxicity(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_gone")).distinct()
-    gone = stored(gone, "toxicity-gone")
-    return docs.join(small(gone), docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+    """The rows of ``docs`` that aren't predicted to be toxic, with all their columns. Each row is judged by its
+    own text, whatever its doc_id."""
+    learned = _learn(docs, labels)
+
+    @F.pandas_udf("boolean")
+    def harmless(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        terms, index = learned.value
+        for text in texts:
+            yield pd.Series([index.score(_counts(t, terms))[0] < 0.5 for t in text], dtype=bool)
+
+    return docs.where(harmless("text"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
