@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from tidemart.llm.licenses import NOTICES, find_notices
+from tidemart.llm.licenses import LICENSE_TEXTS, NOTICES, find_notices
 
 
 def plain(text):
@@ -29,3 +29,20 @@ def test_notices_match_a_plain_search(spark, odd_docs):
     assert found == {r.doc_id: f for r in docs.collect() if (f := plain(r.text))}
     assert len(found) >= 2 * len(NOTICES)
     assert find_notices(odd_docs.limit(0)).count() == 0
+
+
+def test_headers_whole_texts_short_notices_and_spdx_lines(spark):
+    # Made-up documents around real license wording.
+    mit = next(n for name, n in NOTICES if name == "MIT" and "hereby granted" in n)
+    gpl = (LICENSE_TEXTS / "GPL-3.0.txt").read_text("utf-8")
+    wanted = {
+        "Some story. All rights\nreserved.": {"LicenseRef-All-Rights-Reserved"},
+        "Overall rights reserved": set(),
+        f"Copyright someone. {mit.replace('merge, ', '')} More words.": {"MIT"},
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0\ncode": {"MIT", "Apache-2.0", "GPL-2.0-only"},
+        "Licensed under the Apache License 2.0": {"Apache-2.0"},
+        "no warranty " + gpl[: gpl.index("How to Apply These Terms")] + " as published by the Free Software Foundation": {"GPL-3.0"},
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in find_notices(docs).collect()}
+    assert found == {(k, name) for k, names in enumerate(wanted.values()) for name in names}

@@ -1,23 +1,35 @@
 """License notices in documents, found with DataFrame functions only.
 
-A notice is a template of a few words. Texts and templates become sets of word shingles. A window over a text has as many
-shingles as some template. Windows overlap, one for each shingle, so a notice lies in one of them whole. MinHash bands
-retrieve the templates that a window resembles: at a containment of 0.8 equal sets of that size have a similarity of 0.67
-at least, which BANDS bands of ROWS values find with a probability of over 0.99, and unchanged notices are always found. The
-shingles themselves then decide: a document holds a notice if it has at least 0.8 of the template's shingles in one window.
-
-Windows without any shingle of a template can't match and are left out before the bands are computed. Templates are a
-fixed, short table, which is all that is broadcast. Words are runs of letters and digits, in lower case. NULL texts and
-texts of fewer than five words hold no notice. Rows that share a doc_id count as one document.
+Texts and templates (notices, file headers and whole license texts) become word shingles. A document holds a notice if some
+window over its text, as long as the template, has at least 0.8 of the template's shingles. The shingles of all templates are
+a fixed, short table that is broadcast; the places where a text has one of them are all that is gathered. A window with the
+most of them can always start at such a place, so these windows decide, and no match is lost.
+
+Notices of fewer words than a shingle must occur as they are. SPDX lines name their licenses themselves. Licenses with
+similar texts, such as two versions of one, can both be found; the containment is higher for the right one.
+
+Words are runs of letters and digits, in lower case. Rows that share a doc_id count as one document.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.storage import documents
 
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+
 #: Notices by SPDX license identifier, in the forms that authors put into texts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -31,10 +43,58 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+        the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+    ),
+    (
+        "MIT",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+        this permission notice shall be included in all copies or substantial portions of the Software.""",
+    ),
+    ("BSD-2-Clause", _BSD),
+    (
+        "BSD-3-Clause",
+        """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission.""",
+    ),
+    (
+        "ISC",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    ),
+    (
+        "Zlib",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+        it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be
+        misrepresented; you must not claim that you wrote the original software.""",
+    ),
+    (
+        "BSL-1.0",
+        """Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+        http://www.boost.org/LICENSE_1_0.txt)""",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL-2.0", _GNU.format(name="General Public License", version=2)),
+    ("GPL-3.0", _GNU.format(name="General Public License", version=3)),
+    ("LGPL-2.1", _GNU.format(name="Lesser General Public License", version="2.1")),
+    ("LGPL-3.0", _GNU.format(name="Lesser General Public License", version=3)),
+    ("AGPL-3.0", _GNU.format(name="Affero General Public License", version=3)),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
 ]
+#: Notices of fewer words than a shingle.
+SHORT_NOTICES = [("LicenseRef-All-Rights-Reserved", "All rights reserved")]
+#: Whole license texts, in files named by SPDX identifier.
+LICENSE_TEXTS = Path(__file__).with_name("license_texts")
 SHINGLE = 5
-BANDS = 8
-ROWS = 2
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
 
 
 def _words(text: Column) -> Column:
@@ -48,39 +108,60 @@ def _shingles(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*[words[i + k] for k in range(SHINGLE)]))
 
 
-def _bands(window: Column) -> Column:
-    """For each band, a hash of its MinHash values over the window's shingles."""
+def _stated(text: Column, short: list[tuple[str, str]]) -> Column:
+    """The licenses that short notices and SPDX lines in a text name."""
+    between = r"[^\p{L}\p{N}]+"
+    patterns = [(name, between.join(re.findall(r"[^\W_]+", notice.lower()))) for name, notice in short]
+    named = [F.when(F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}]){p}(?![\p{{L}}\p{{N}}])"), F.lit(name)) for name, p in patterns]
+    lines = F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1))
+    without_exceptions = F.transform(lines, lambda x: F.regexp_replace(x, r"[ \t]+WITH[ \t]+[^ \t()]+", ""))
+    ids = F.flatten(F.transform(without_exceptions, lambda x: F.split(F.regexp_replace(x, "[()]", ""), r"[ \t]+(?:AND|OR)[ \t]+")))
+    ids = F.transform(ids, lambda x: F.regexp_replace(x, r"[.:]+$", ""))
+    return F.array_compact(F.concat(F.array(F.lit(None).cast("string"), *named), ids))
+
+
+def _best_window(hits: Column, size: Column) -> Column:
+    """The most different shingles in any window of ``size`` places; ``hits``: (at, shingle), sorted."""
+
+    def different(part: Column) -> Column:
+        return F.size(F.array_distinct(F.transform(part, lambda h: h["shingle"])))
 
-    def least_hash(k: int) -> Column:
-        return F.array_min(F.transform(window, lambda s: F.xxhash64(s, F.lit(k))))
+    # One look covers the windows from ``step`` hits on; only for whole license texts are these more than one.
+    step = F.floor(size / 256).cast("int") + 1
 
-    least = [least_hash(k) for k in range(BANDS * ROWS)]
-    return F.array(*[F.xxhash64(F.lit(b), F.size(window), *least[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)])
+    def from_hit(i: Column) -> Column:
+        end = F.element_at(hits, F.least(i + step - 1, F.size(hits)))["at"] + size
+        return different(F.filter(F.slice(hits, i, size + step - 1), lambda h: h["at"] < end))
 
+    fits = F.element_at(hits, -1)["at"] - F.element_at(hits, 1)["at"] < size
+    return F.when(fits, different(hits)).otherwise(F.array_max(F.transform(F.sequence(F.lit(1), F.size(hits), step), from_hit)))
 
-def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = 0.8) -> DataFrame:
-    """(doc_id, license, containment) for each license of which a document holds a notice, with the best containment."""
-    spark = docs.sparkSession
-    templates = spark.createDataFrame(notices, "license string, notice string").select("license", _shingles(_words(F.col("notice"))).alias("template"))
-    known = templates.where("size(template) > 0").collect()
-    shingles = F.array(*[F.lit(s) for s in sorted({s for r in known for s in r["template"]})])
-    sizes = sorted({len(r["template"]) for r in known})
 
+def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, containment: float = 0.8) -> DataFrame:
+    """(doc_id, license, containment) for each license of which a document holds a notice, with the best containment.
+    Without ``notices`` (license, text), all known notices and license texts are looked for."""
+    if notices is None:
+        notices = [*NOTICES, *SHORT_NOTICES, *((f.stem, f.read_text("utf-8")) for f in sorted(LICENSE_TEXTS.glob("*.txt")))]
+    short = [n for n in notices if len(re.findall(r"[^\W_]+", n[1])) < SHINGLE]
+    rows = [(k, *n) for k, n in enumerate(notices) if n not in short]
+    templates = docs.sparkSession.createDataFrame(rows, "template int, license string, notice string")
     # Exploding an array of one element makes Spark compute it once, not anew wherever it is used.
-    texts = docs.select("doc_id", F.explode(F.array(_words(F.col("text")))).alias("words"))
-    texts = texts.select("doc_id", F.explode(F.array(_shingles(F.col("words")))).alias("shingles"))
-    texts = texts.where(F.arrays_overlap("shingles", shingles))
-    texts = texts.select("doc_id", "shingles", F.explode(F.array(F.filter(F.transform("shingles", lambda s, i: F.when(F.array_contains(shingles, s), i)), lambda i: i.isNotNull()))).alias("hits"))
-    # Windows start at a template's shingle, or before it by less than their size.
-    starts = texts.select("doc_id", "shingles", F.explode(F.array(*map(F.lit, sizes))).alias("size"), "hits")
-    near = F.flatten(F.transform("hits", lambda i: F.sequence(F.greatest(i - F.col("size") + 1, F.lit(0)), i)))
-    starts = starts.select("doc_id", "shingles", "size", F.explode(F.array_distinct(near)).alias("start"))
-    windows = starts.select("doc_id", F.explode(F.array(F.slice("shingles", F.col("start") + 1, F.col("size")))).alias("window"))
-    banded = windows.select("doc_id", "window", F.explode(_bands(F.col("window"))).alias("band"))
-    retrieved = banded.join(F.broadcast(templates.select("license", "template", F.explode(_bands(F.col("template"))).alias("band"))), "band")
-    share = F.size(F.array_intersect("window", "template")) / F.size(F.array_distinct("template"))
-    verified = retrieved.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= containment)
-    return verified.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))
+    templates = templates.select("template", "license", F.explode(F.array(_words(F.col("notice")))).alias("words"))
+    templates = templates.select("template", "license", F.explode(F.array(_shingles(F.col("words")))).alias("shingles"))
+    places = templates.select("template", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    places = places.groupBy("shingle").agg(F.collect_list("template").alias("templates"))
+    sizes = templates.select("template", "license", F.size("shingles").alias("size"), F.size(F.array_distinct("shingles")).alias("different"))
+
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(F.array(_words(F.col("text")))).alias("words"))
+    hits = texts.select("doc_id", "row", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")).join(F.broadcast(places), "shingle")
+    hits = hits.select("doc_id", "row", F.explode("templates").alias("template"), F.struct("at", "shingle").alias("hit"))
+    gathered = hits.groupBy("row", "template").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list("hit")).alias("hits"))
+    likely = gathered.join(F.broadcast(sizes), "template").where(F.size(F.array_distinct("hits.shingle")) / F.col("different") >= containment)
+    share = _best_window(F.col("hits"), F.col("size")) / F.col("different")
+    verified = likely.select("doc_id", "license", F.explode(F.array(share)).alias("containment")).where(F.col("containment") >= containment)
+
+    stated = docs.select("doc_id", F.explode(_stated(F.col("text"), short)).alias("license"), F.lit(1.0).alias("containment"))
+    return verified.union(stated).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
