@@ -19,6 +19,7 @@ RAW_TABLES = (
     "order_payments",
     "order_reviews",
 )
+LANDED_TABLES = tuple(f"landed_{t.removeprefix('shop_')}" for t in RAW_TABLES)
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +46,7 @@ def scratch():
 def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process SQL engine with the raw tables of ``folder`` as views under their own names."""
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in RAW_TABLES + LANDED_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidemart.plans import pipeline, reports, warehouse
+from tidemart.plans import deliveries, pipeline, reports, warehouse
 from tidemart.sources.lake import Lake
 from tidemart.sources.tables import RawTables, read_all
 
@@ -67,11 +67,11 @@ def test_incremental_merge_keeps_existing_keys(spark, data_root, scratch):
     pipeline.build_clean_layer(lake, batch1)
     pipeline.build_warehouse_layer(lake)
     before = {(r["order_id"], r["order_item_id"]): r["order_item_key"] for r in lake.table("mart", "fact_order_items").collect()}
-    merged = pipeline.merge_batch(lake, raw.orders.where(~early), raw.order_items.join(first_ids, "order_id", "left_anti"))
+    merged = deliveries.merge_batch(lake, raw.orders.where(~early), raw.order_items.join(first_ids, "order_id", "left_anti"))
     after = {(r["order_id"], r["order_item_id"]): r["order_item_key"] for r in merged.collect()}
     assert all(after[k] == v for k, v in before.items())
     assert len(set(after.values())) == len(after)
     full = warehouse.fact_order_items(spark, f"{data_root}/sf0.001").drop("order_item_key")
     assert _rows(merged.drop("order_item_key").select(*full.columns)) == _rows(full)
-    again = pipeline.merge_batch(lake, raw.orders.where(~early), raw.order_items.join(first_ids, "order_id", "left_anti"))
+    again = deliveries.merge_batch(lake, raw.orders.where(~early), raw.order_items.join(first_ids, "order_id", "left_anti"))
     assert _rows(again) == _rows(merged)

@@ -42,9 +42,10 @@ def required_filter(spec: schemas.TableSpec):
 
 
 # --- orders, customers, products, sellers: defaults, then exact repeats count once ------------
+# Each candidates function also passes on the columns named in ``keep``.
 
 
-def orders_candidates(raw: DataFrame) -> DataFrame:
+def orders_candidates(raw: DataFrame, *keep: str) -> DataFrame:
     """Orders with required fields, default status and blank dates nulled; repeats still present."""
     return raw.where(required_filter(schemas.ORDERS)).select(
         "order_id",
@@ -55,10 +56,11 @@ def orders_candidates(raw: DataFrame) -> DataFrame:
         blank_timestamp_to_null("order_delivered_carrier_date").alias("order_delivered_carrier_date"),
         blank_timestamp_to_null("order_delivered_customer_date").alias("order_delivered_customer_date"),
         "order_estimated_delivery_date",
+        *keep,
     )
 
 
-def customers_candidates(raw: DataFrame) -> DataFrame:
+def customers_candidates(raw: DataFrame, *keep: str) -> DataFrame:
     """Customers with required fields and the default city 'Unknown'; repeats still present."""
     return raw.where(required_filter(schemas.CUSTOMERS)).select(
         "customer_id",
@@ -66,6 +68,7 @@ def customers_candidates(raw: DataFrame) -> DataFrame:
         "customer_zip_code_prefix",
         F.coalesce(F.col("customer_city"), F.lit("Unknown")).alias("customer_city"),
         "customer_state",
+        *keep,
     )
 
 
@@ -80,32 +83,34 @@ _PRODUCT_NUMBERS = (
 )
 
 
-def products_candidates(raw: DataFrame) -> DataFrame:
+def products_candidates(raw: DataFrame, *keep: str) -> DataFrame:
     """Products with an id, missing measurements as 0, category kept as stored; repeats present."""
     return raw.where(required_filter(schemas.PRODUCTS)).select(
         "product_id",
         "product_category_name",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in _PRODUCT_NUMBERS],
+        *keep,
     )
 
 
-def sellers_candidates(raw: DataFrame) -> DataFrame:
+def sellers_candidates(raw: DataFrame, *keep: str) -> DataFrame:
     """Sellers with required fields and the default city 'Unknown'; repeats still present."""
     return raw.where(required_filter(schemas.SELLERS)).select(
         "seller_id",
         "seller_zip_code_prefix",
         F.coalesce(F.col("seller_city"), F.lit("Unknown")).alias("seller_city"),
         "seller_state",
+        *keep,
     )
 
 
-def _guarded(df: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+def guarded(df: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     """Reading fails on a NULL in a required column or text over its declared length."""
     return guard_max_lengths(guard_not_null(df, spec.not_null, spec.clean_name), spec.max_lengths, spec.clean_name)
 
 
 def _publishable(candidates: DataFrame, spec: schemas.TableSpec) -> DataFrame:
-    return _guarded(distinct_unique(candidates, spec.key, spec.clean_name), spec)
+    return guarded(distinct_unique(candidates, spec.key, spec.clean_name), spec)
 
 
 def clean_orders_table(raw: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def items_best_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def items_with_defaults(best: DataFrame) -> DataFrame:
+def items_with_defaults(best: DataFrame, *keep: str) -> DataFrame:
     return best.select(
         "order_id",
         "order_item_id",
@@ -152,12 +157,13 @@ def items_with_defaults(best: DataFrame) -> DataFrame:
         "shipping_limit_date",
         F.coalesce(F.col("price"), zero_money()).alias("price"),
         F.coalesce(F.col("freight_value"), zero_money()).alias("freight_value"),
+        *keep,
     )
 
 
 def clean_order_items_table(raw: DataFrame) -> DataFrame:
     spec = schemas.ORDER_ITEMS
-    return _guarded(items_with_defaults(items_best_versions(raw)), spec)
+    return guarded(items_with_defaults(items_best_versions(raw)), spec)
 
 
 def payments_best_versions(raw: DataFrame) -> DataFrame:
@@ -186,7 +192,7 @@ def payments_with_defaults(best: DataFrame) -> DataFrame:
 
 def clean_order_payments_table(raw: DataFrame) -> DataFrame:
     spec = schemas.ORDER_PAYMENTS
-    return _guarded(payments_with_defaults(payments_best_versions(raw)), spec)
+    return guarded(payments_with_defaults(payments_best_versions(raw)), spec)
 
 
 def stage_reviews(raw_text: DataFrame) -> DataFrame:
@@ -236,7 +242,7 @@ def reviews_with_defaults(best: DataFrame) -> DataFrame:
 
 def clean_order_reviews_table(staged: DataFrame) -> DataFrame:
     spec = schemas.ORDER_REVIEWS
-    return _guarded(reviews_with_defaults(reviews_best_versions(staged)), spec)
+    return guarded(reviews_with_defaults(reviews_best_versions(staged)), spec)
 
 
 @dataclass(frozen=True)

@@ -100,7 +100,7 @@ def measures_in_place(items_table: DataFrame, orders: DataFrame, payments: DataF
     )
 
 
-def measures_materialized(items: DataFrame) -> DataFrame:
+def measures_materialized(items: DataFrame, *keep: str) -> DataFrame:
     """The single-table projection of items with total price and margin; reads nothing else."""
     return items.select(
         "order_id",
@@ -111,6 +111,7 @@ def measures_materialized(items: DataFrame) -> DataFrame:
         "freight_value",
         total_price().alias("calculated_total_price"),
         profit_margin().alias("calculated_profit_margin"),
+        *keep,
     )
 
 

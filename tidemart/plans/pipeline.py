@@ -20,22 +20,20 @@ from pyspark.sql import functions as F
 
 from tidemart import schemas
 from tidemart.operators.checks import null_counts, over_length_counts, repeated_keys, union_all
-from tidemart.plans import analytics, cleaning, measures, quality, reports, warehouse
+from tidemart.plans import analytics, cleaning, measures, quality, reports, views, warehouse
 from tidemart.plans.cleaning import CleanTables
 from tidemart.plans.sqltext import with_ctes
+from tidemart.plans.views import published_clean
 from tidemart.session import scratch_path, shared_dir
 from tidemart.sources import csv_ingest
-from tidemart.sources.lake import Lake
+from tidemart.sources.lake import Lake, PublishError
 from tidemart.sources.tables import RawTables, read_all
 
 
-class PublishError(RuntimeError):
-    """A stage refused to publish: the message lists the offending keys, columns or counts."""
-
-
 CLEAN_TABLES = ("orders", "customers", "products", "sellers", "order_items", "order_payments", "order_reviews")
 WAREHOUSE_TABLES = ("dim_date", "dim_customers", "dim_products", "dim_sellers", "fact_order_items")
 SNAPSHOT_TABLE = "order_items_with_calculations"
+PROJECTION = "item_measures_materialized"  # stored anew with every change of the clean items
 
 
 def _violations(df: DataFrame, spec: schemas.TableSpec) -> list[str]:
@@ -85,12 +83,9 @@ def lake_for(spark: SparkSession, source_dir: str, lake_root: str | None = None)
     return Lake(spark, lake_root)
 
 
-def published_clean(lake: Lake) -> CleanTables:
-    return CleanTables(**{name: lake.table("core", name) for name in CLEAN_TABLES})
-
-
 def published_warehouse(lake: Lake) -> warehouse.Warehouse:
-    return warehouse.Warehouse(**{name: lake.table("mart", name) for name in WAREHOUSE_TABLES})
+    tables = lake.tables("mart")
+    return warehouse.Warehouse(**{name: tables[name] for name in WAREHOUSE_TABLES})
 
 
 # --- stage 1 ----------------------------------------------------------------------------------------------
@@ -125,8 +120,12 @@ def build_clean_layer(lake: Lake, raw: RawTables, staged_reviews: DataFrame | No
     jobs = {("core", n): (lambda n=n, df=df: publish_clean(n, df)) for n, df in clean.by_name().items()}
     jobs.update({("quarantine", n): (lambda n=n, df=df: lake.write("quarantine", n, df, run)) for n, df in quarantine.items()})
     written = run_concurrently(jobs)
-    lake.commit("quarantine", {n: p for (layer, n), p in written.items() if layer == "quarantine"}, run)
-    lake.commit("core", {n: p for (layer, n), p in written.items() if layer == "core"}, run)
+    changes: dict = {"core": {}, "quarantine": {}}
+    for (layer, name), path in written.items():
+        changes[layer][name] = path
+    items = lake.spark.read.parquet(written["core", "order_items"])
+    changes["core"][PROJECTION] = lake.write("core", PROJECTION, measures.measures_materialized(items), run)  # derives from the items alone
+    lake.publish(changes, run)
     return quality.load_counts(published_clean(lake))
 
 
@@ -141,25 +140,26 @@ def build_item_measures(lake: Lake, run_ts: dt.datetime | None = None) -> DataFr
     clean = published_clean(lake)
     stamp = run_ts or dt.datetime.now()
     view = measures.measures_view(clean.order_items, clean.orders, clean.order_payments)
-    view.createOrReplaceTempView("item_measures_view")
     run = lake.new_run()
     snapshot = measures.measures_table(view, stamp)
     snap_path = f"{lake.root}/core/{SNAPSHOT_TABLE}/run={run}"
     measures.write_lookup_layout(snapshot, snap_path)
     widened = lake.write("core", "order_items", measures.measures_in_place(clean.order_items, clean.orders, clean.order_payments), run)
-    projection = lake.write("core", "item_measures_materialized", measures.measures_materialized(clean.order_items), run)
+    projection = lake.write("core", PROJECTION, measures.measures_materialized(clean.order_items), run)
     key = schemas.ORDER_ITEMS.key
-    for label, path in ((SNAPSHOT_TABLE, snap_path), ("item_measures_materialized", projection)):
+    for label, path in ((SNAPSHOT_TABLE, snap_path), (PROJECTION, projection)):
         dup = repeated_keys(lake.spark.read.parquet(path), key, label)
         if dup.limit(1).count():
             raise PublishError(f"{label}: repeated (order_id, order_item_id): not published")
-    lake.commit("core", {SNAPSHOT_TABLE: snap_path, "order_items": widened, "item_measures_materialized": projection}, run)
+    lake.commit("core", {SNAPSHOT_TABLE: snap_path, "order_items": widened, PROJECTION: projection}, run)
+    views.publish_views(lake, {"item_measures_view": None})
+    views.open_views(lake)
     return measures.measure_counts(
         {
             "item_measures_view": lake.spark.table("item_measures_view"),
             "item_measures_table": lake.table("core", SNAPSHOT_TABLE),
             "item_measures_in_place": lake.table("core", "order_items"),
-            "item_measures_materialized": lake.table("core", "item_measures_materialized"),
+            "item_measures_materialized": lake.table("core", PROJECTION),
         }
     )
 
@@ -168,12 +168,9 @@ def build_item_measures(lake: Lake, run_ts: dt.datetime | None = None) -> DataFr
 
 
 def publish_window_views(lake: Lake) -> DataFrame:
-    """Registers the customer sales and category delivery analyses as named views; their sizes."""
-    clean = published_clean(lake)
-    analytics.sales_analysis(clean).createOrReplaceTempView("customer_sales_analysis")
-    analytics.delivery_analysis(analytics.delivered_category_rows(clean, unknown_category=True)).createOrReplaceTempView(
-        "category_delivery_analysis"
-    )
+    """Publishes the customer sales and category delivery analyses as named views; their sizes."""
+    views.publish_views(lake, {"customer_sales_analysis": None, "category_delivery_analysis": None})
+    views.open_views(lake)
     spark = lake.spark
     return union_all(
         [
@@ -222,7 +219,7 @@ def run_reports(lake: Lake) -> DataFrame:
         "report_category_totals": reports.category_totals(sales),
     }
     run = lake.new_run()
-    paths = {name: lake.write("reports", name, df.coalesce(1), run) for name, df in built.items()}
+    paths = {name: lake.write("reports", name, df, run) for name, df in built.items()}
     lake.commit("reports", paths, run)
     return union_all(
         [
@@ -309,46 +306,6 @@ def full_refresh(spark: SparkSession, files: dict[str, str], lake_root: str) ->
     return refresh_from_staging(lake, raw, staged)
 
 
-def merge_batch(lake: Lake, batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
-    """Upserts a later batch of raw orders and items into the published core and warehouse.
-
-    Clean orders and items of the batch replace those with the same key; the batch's fact rows are
-    built against the stored dimensions and merged into the fact without renumbering existing
-    rows; the calendar is rebuilt to cover the merged orders. Returns the merged fact.
-    """
-    core = published_clean(lake)
-    new_orders = cleaning.clean_orders_table(batch_orders)
-    new_items = cleaning.clean_order_items_table(batch_items)
-    orders = core.orders.join(new_orders.select("order_id"), "order_id", "left_anti").unionByName(new_orders)
-    items = (
-        core.order_items.select(*measures.ITEM_COLUMNS)
-        .join(new_items.select("order_id", "order_item_id"), ["order_id", "order_item_id"], "left_anti")
-        .unionByName(new_items)
-    )
-    wh = published_warehouse(lake)
-    batch_clean = CleanTables(
-        orders=orders,
-        customers=core.customers,
-        products=core.products,
-        sellers=core.sellers,
-        order_items=new_items,
-        order_payments=core.order_payments,
-        order_reviews=core.order_reviews,
-    )
-    incoming = warehouse.fact_rows(batch_clean, wh.dim_customers, wh.dim_products, wh.dim_sellers)
-    merged = warehouse.merge_fact(wh.fact_order_items, incoming, new_items.select("order_id", "order_item_id"))
-    run = lake.new_run()
-    core_paths = {"orders": lake.write("core", "orders", orders, run), "order_items": lake.write("core", "order_items", items, run)}
-    fact_path = lake.write("mart", "fact_order_items", merged, run)
-    date_path = lake.write("mart", "dim_date", warehouse.date_dimension(lake.spark.read.parquet(core_paths["orders"])), run)
-    dup = repeated_keys(lake.spark.read.parquet(fact_path), ["order_id", "order_item_id"], "fact_order_items")
-    if dup.limit(1).count():
-        raise PublishError("fact_order_items: repeated (order_id, order_item_id) after merge: not published")
-    lake.commit("core", core_paths, run)
-    lake.commit("mart", {"fact_order_items": fact_path, "dim_date": date_path}, run)
-    return lake.table("mart", "fact_order_items")
-
-
 # --- jobs: (spark, folder of raw tables); outputs go to the lake of that folder --------------------------
 
 

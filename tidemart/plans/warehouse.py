@@ -16,7 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemart import schemas
 from tidemart.functions.columns import date_key, day_diff, day_name, month_name, week_of_year
 from tidemart.functions.money import profit_margin, to_money, total_price
 from tidemart.operators.checks import missing_references, union_all
@@ -64,15 +66,33 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
     return with_dense_key(customers, ["customer_id"], "customer_key")
 
 
+PRODUCT_ATTRIBUTES = ["product_id", "product_category_name", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
+
+
 def product_dimension(products: DataFrame) -> DataFrame:
-    cols = ["product_id", "product_category_name", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
-    return with_dense_key(products.select(*cols), ["product_id"], "product_key")
+    return with_dense_key(products.select(*PRODUCT_ATTRIBUTES), ["product_id"], "product_key")
 
 
 def seller_dimension(sellers: DataFrame) -> DataFrame:
     return with_dense_key(sellers, ["seller_id"], "seller_key")
 
 
+def largest_key(table: DataFrame, key_name: str) -> int:
+    return table.agg(F.max(key_name)).first()[0] or 0
+
+
+def extend_dimension(existing: DataFrame, members: DataFrame, natural_key: str, key_name: str) -> DataFrame:
+    """The dimension with the current values of ``members``, which hold all members that ``existing`` does.
+
+    Members keep their keys; new ones are numbered after the largest key in use.
+    """
+    known = members.join(existing.select(natural_key, key_name), natural_key, "left")
+    fresh = with_dense_key(known.where(F.col(key_name).isNull()).drop(key_name), [natural_key], "_local")
+    numbered = fresh.withColumn(key_name, (F.col("_local") + largest_key(existing, key_name)).cast("int"))
+    columns = [key_name, *members.columns]
+    return known.where(F.col(key_name).isNotNull()).select(*columns).unionByName(numbered.select(*columns))
+
+
 # --- fact -----------------------------------------------------------------------------------------
 
 
@@ -87,7 +107,7 @@ def _items_with_orders(clean: CleanTables) -> DataFrame:
     return clean.order_items.join(orders, "order_id", "inner")
 
 
-def _measures(df: DataFrame) -> DataFrame:
+def with_measures(df: DataFrame) -> DataFrame:
     return (
         df.withColumn("product_price", F.col("price"))
         .withColumn("total_price", to_money(total_price(), "total_price"))
@@ -96,22 +116,23 @@ def _measures(df: DataFrame) -> DataFrame:
     )
 
 
-FACT_COLUMNS = [
-    "order_item_key",
-    "order_id",
-    "order_item_id",
-    "customer_key",
-    "product_key",
-    "seller_key",
-    "product_id",
-    "seller_id",
-    "shipping_limit_date",
-    "product_price",
-    "freight_value",
-    "total_price",
-    "delivery_time_days",
-    "profit_margin",
-]
+FACT_SCHEMA = schemas.struct(
+    ("order_item_key", T.LongType()),
+    ("order_id", schemas.STR),
+    ("order_item_id", schemas.INT),
+    ("customer_key", schemas.INT),
+    ("product_key", schemas.INT),
+    ("seller_key", schemas.INT),
+    ("product_id", schemas.STR),
+    ("seller_id", schemas.STR),
+    ("shipping_limit_date", schemas.TS),
+    ("product_price", schemas.MONEY),
+    ("freight_value", schemas.MONEY),
+    ("total_price", schemas.MONEY),
+    ("delivery_time_days", schemas.INT),
+    ("profit_margin", schemas.MONEY),
+)
+FACT_COLUMNS = FACT_SCHEMA.names
 
 
 def fact_rows(clean: CleanTables, dim_customers: DataFrame, dim_products: DataFrame, dim_sellers: DataFrame) -> DataFrame:
@@ -122,7 +143,7 @@ def fact_rows(clean: CleanTables, dim_customers: DataFrame, dim_products: DataFr
         .join(dim_products.select("product_id", "product_key"), "product_id", "inner")
         .join(dim_sellers.select("seller_id", "seller_key"), "seller_id", "inner")
     )
-    return _measures(joined).select(*FACT_COLUMNS[1:])
+    return with_measures(joined).select(*FACT_COLUMNS[1:])
 
 
 def fact_table(clean: CleanTables, dim_customers: DataFrame, dim_products: DataFrame, dim_sellers: DataFrame) -> DataFrame:
@@ -166,7 +187,7 @@ def build_warehouse(clean: CleanTables) -> Warehouse:
     )
 
 
-def merge_fact(existing: DataFrame, incoming: DataFrame, batch_keys: DataFrame | None = None) -> DataFrame:
+def merge_fact(existing: DataFrame, incoming: DataFrame, batch_keys: DataFrame | None = None, last_key: int | None = None) -> DataFrame:
     """Upserts fact rows (without ``order_item_key``) into a keyed fact, keeping existing keys.
 
     ``batch_keys`` are the (order_id, order_item_id) of every item the batch carries (default: the
@@ -174,7 +195,7 @@ def merge_fact(existing: DataFrame, incoming: DataFrame, batch_keys: DataFrame |
     removed if the new version no longer joins into the fact. Other rows stay as they are. An
     incoming row takes the key of the existing row it replaces; rows new to the fact are numbered
     after the largest existing key, in natural-key order. Merging the same rows again changes
-    nothing.
+    nothing. If ``existing`` is only a part of the fact, ``last_key`` is the largest key of the whole.
     """
     natural = ["order_id", "order_item_id"]
     touched = (batch_keys if batch_keys is not None else incoming).select(*natural)
@@ -182,9 +203,9 @@ def merge_fact(existing: DataFrame, incoming: DataFrame, batch_keys: DataFrame |
     old_keys = existing.select(*natural, "order_item_key")
     matched = incoming.join(old_keys, natural, "inner")
     fresh = incoming.join(old_keys.select(*natural), natural, "left_anti")
-    top = existing.agg(F.coalesce(F.max("order_item_key"), F.lit(0)).alias("_top")).collect()[0]["_top"]
+    top = largest_key(existing, "order_item_key") if last_key is None else last_key
     numbered = with_dense_key(fresh, natural, "_local", "bigint")
-    numbered = numbered.withColumn("order_item_key", F.col("_local") + F.lit(int(top))).drop("_local")
+    numbered = numbered.withColumn("order_item_key", F.col("_local") + F.lit(top)).drop("_local")
     return kept.select(*FACT_COLUMNS).unionByName(matched.select(*FACT_COLUMNS)).unionByName(numbered.select(*FACT_COLUMNS))
 
 
@@ -247,7 +268,7 @@ def sales_rows(clean: CleanTables) -> DataFrame:
     sellers = clean.sellers.select("seller_id", "seller_state", "seller_city")
     items = clean.order_items.join(products, "product_id", "inner").join(sellers, "seller_id", "inner")
     joined = items.join(clean.orders.join(customers, "customer_id", "inner"), "order_id", "inner")
-    return _measures(joined).select(*SALES_COLUMNS)
+    return with_measures(joined).select(*SALES_COLUMNS)
 
 
 def star_sales_rows(wh: Warehouse, orders: DataFrame) -> DataFrame:

@@ -1,17 +1,25 @@
-"""Published tables: Parquet folders under a root, made visible a whole layer at a time.
+"""Published tables: Parquet folders under a root, made visible together.
 
 A stage writes each of its tables to a fresh folder ``<root>/<layer>/<table>/run=<id>`` and only
-then appends one commit record for the layer, listing the folder of every table in it. Readers
-follow the latest commit, so they see either all of a stage's new tables or none of them; a
-stage that stops half-way leaves only unreferenced folders, and a rerun writes new ones. The
-commit log is itself a Parquet table written by Spark's commit protocol, so each commit record
-appears atomically.
+then appends one commit record. A commit may cover several layers. Readers follow each layer's
+latest commit, so they see either all of a stage's new tables or none of them; a stage that stops
+half-way leaves only unreferenced folders, and a rerun writes new ones. The commit log is itself a
+Parquet table written by Spark's commit protocol, one file for each commit, so a commit appears
+atomically.
+
+A table may consist of many parts, each a folder of its own with a label, such as a delivery or a
+month. A job that adds or changes some rows writes only their parts and commits these with the
+folders of all the others.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +27,21 @@ from pyspark.sql import types as T
 
 from tidemart.sources.tables import read_if_written
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("sequence", T.LongType()),
-    ]
-)
+
+class PublishError(RuntimeError):
+    """A job refused to publish: the message lists the offending keys, columns or counts."""
+
+
+_COMMIT_SCHEMA = "sequence bigint, run_id string, layer string, tables array<struct<name: string, schema: string, parts: map<string, string>>>"
+WHOLE = ""  # the only part of a table that isn't divided
+
+
+@dataclass(frozen=True)
+class Published:
+    """A table as of one commit: its schema and the folder of each part."""
+
+    schema: str
+    parts: dict[str, str]
 
 
 class Lake:
@@ -36,6 +50,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[tuple[str, str], str] = {}  # of the tables that this object wrote last
 
     @property
     def _commits(self) -> str:
@@ -51,33 +66,72 @@ class Lake:
         for k, v in options.items():
             writer = writer.option(k, v)
         writer.parquet(path)
+        self._schemas[layer, name] = df.schema.json()
         return path
 
-    def commit(self, layer: str, paths: dict[str, str], run_id: str) -> None:
-        """Makes the given tables the layer's current tables; other tables of the layer stay."""
-        current = self.current_paths(layer)
-        current.update(paths)
-        seq = time.time_ns()
-        rows = [(layer, name, path, run_id, seq) for name, path in sorted(current.items())]
+    def write_parts(self, layer: str, name: str, df: DataFrame, run_id: str, by: str) -> dict[str, str]:
+        """Writes rows to the parts that the text column ``by`` names; returns the folder of every part with rows.
+
+        ``by`` itself isn't stored. Rows are dealt out by part, and large parts are split over several tasks.
+        """
+        path = f"{self.root}/{layer}/{name}/run={run_id}"
+        df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
+        schema = df.drop(by).schema
+        written = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(by, T.StringType())])).parquet(path)
+        folders = {unquote(file.rsplit("/", 2)[1]) for file in written.inputFiles()}  # listed without reading them
+        self._schemas[layer, name] = schema.json()
+        return {unquote(f.split("=", 1)[1]): f"{path}/{f}" for f in folders if f.startswith(f"{by}=")}
+
+    def commit(self, layer: str, paths: Mapping[str, str | dict[str, str]], run_id: str) -> None:
+        """``publish`` for one layer."""
+        self.publish({layer: paths}, run_id)
+
+    def publish(self, changes: Mapping[str, Mapping[str, str | dict[str, str]]], run_id: str) -> None:
+        """Makes the given tables current, all layers at once. Other tables of these layers stay.
+
+        ``changes`` maps layer and table to a folder, or to the folders of all parts.
+        """
+        rows, sequence = [], time.time_ns()
+        for layer, tables in changes.items():
+            current = self.current(layer)
+            for name, parts in tables.items():
+                parts = {WHOLE: parts} if isinstance(parts, str) else dict(parts)
+                before = current.get(name)
+                if before and set(parts.values()) <= set(before.parts.values()):
+                    schema = before.schema
+                else:
+                    schema = self._schemas.get((layer, name)) or self.spark.read.parquet(*parts.values()).schema.json()
+                current[name] = Published(schema, parts)
+            rows.append((sequence, run_id, layer, [(n, t.schema, t.parts) for n, t in sorted(current.items())]))
         self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits)
 
-    def current_paths(self, layer: str) -> dict[str, str]:
-        """The folders of the layer's tables as of the latest commit (empty if never committed)."""
+    def current(self, layer: str) -> dict[str, Published]:
+        """The layer's tables as of its latest commit (empty if never committed)."""
         log = read_if_written(self.spark.read.schema(_COMMIT_SCHEMA), self._commits)
         if log is None:
             return {}
-        log = log.where(F.col("layer") == layer)
-        latest = log.agg(F.max("sequence").alias("s")).collect()[0]["s"]
-        if latest is None:
-            return {}
-        rows = log.where(F.col("sequence") == latest).select("table_name", "path").collect()
-        return {r["table_name"]: r["path"] for r in rows}
+        latest = log.where(F.col("layer") == layer).agg(F.max_by("tables", "sequence").alias("tables")).first()["tables"]
+        return {t["name"]: Published(t["schema"], t["parts"]) for t in latest or []}
+
+    def current_paths(self, layer: str) -> dict[str, dict[str, str]]:
+        """The folders of the layer's tables, by table and part."""
+        return {name: table.parts for name, table in self.current(layer).items()}
+
+    def read(self, table: Published, parts: set[str] | None = None) -> DataFrame:
+        """A table, or only some of its parts; labels that it doesn't have are passed over."""
+        paths = [p for label, p in sorted(table.parts.items()) if parts is None or label in parts]
+        schema = T.StructType.fromJson(json.loads(table.schema))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def tables(self, layer: str) -> dict[str, DataFrame]:
+        """All tables of a layer, from one and the same commit."""
+        return {name: self.read(table) for name, table in self.current(layer).items()}
 
     def table(self, layer: str, name: str) -> DataFrame:
-        paths = self.current_paths(layer)
-        if name not in paths:
+        table = self.current(layer).get(name)
+        if table is None:
             raise KeyError(f"no published table {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(paths[name])
+        return self.read(table)
 
     def has(self, layer: str, name: str) -> bool:
-        return name in self.current_paths(layer)
+        return name in self.current(layer)
