@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemart import schemas
 from tidemart.operators.checks import null_counts, over_length_counts, repeated_keys, union_all
+from tidemart.operators.update import update_stored
 from tidemart.plans import analytics, cleaning, measures, quality, reports, views, warehouse
 from tidemart.plans.cleaning import CleanTables
 from tidemart.plans.sqltext import with_ctes
@@ -164,6 +165,19 @@ def build_item_measures(lake: Lake, run_ts: dt.datetime | None = None) -> DataFr
     )
 
 
+def update_delivery_days(lake: Lake, layer: str = "core", name: str = "order_items") -> DataFrame:
+    """Sets ``calc_delivery_time_days`` of a stored items table where the order was delivered; the updated table."""
+    delivered = lake.table("core", "orders").where(F.col("order_delivered_customer_date").isNotNull())
+    days = measures.delivery_days_per_order(delivered)
+    return update_stored(lake, layer, name, days, ["order_id"], {"calc_delivery_time_days": "delivery_time_days"})
+
+
+def update_payment_counts(lake: Lake, layer: str = "core", name: str = "order_items") -> DataFrame:
+    """Sets ``calc_payment_count`` of a stored items table where the order has payments; the updated table."""
+    counts = measures.installments_per_order(lake.table("core", "order_payments"))
+    return update_stored(lake, layer, name, counts, ["order_id"], {"calc_payment_count": "payment_count"})
+
+
 # --- stage 3 ----------------------------------------------------------------------------------------------
 
 
@@ -267,12 +281,23 @@ def refresh_from_staging(lake: Lake, raw: RawTables, staged_reviews: DataFrame |
     return published_counts(lake)
 
 
-def load_staging(lake: Lake, files: dict[str, str], reject_root: str | None = None) -> DataFrame:
-    """Loads the raw CSV files into the staging layer (typed reviews included); loaded/rejected counts."""
-    outcome = csv_ingest.ingest_files(lake.spark, files, reject_root or f"{lake.root}/_rejects/{lake.new_run()}")
+def load_staging(
+    lake: Lake,
+    files: dict[str, str],
+    reject_root: str | None = None,
+    formats: dict[str, csv_ingest.CsvFormat] | None = None,
+    budgets: dict[str, int] | None = None,
+) -> DataFrame:
+    """Loads the raw CSV files into the staging layer (typed reviews included); loaded/rejected counts.
+
+    Tables without a file stay as they are. ``formats`` and ``budgets``: see ``csv_ingest.ingest_files``.
+    """
+    outcome = csv_ingest.ingest_files(lake.spark, files, reject_root or f"{lake.root}/_rejects/{lake.new_run()}", formats=formats, budgets=budgets)
     run = lake.new_run()
     paths = {name: lake.write("staging", name, df, run) for name, df in outcome.staging.items()}
-    paths[STAGED_REVIEWS] = lake.write("staging", STAGED_REVIEWS, outcome.staged_reviews, run)
+    if schemas.ORDER_REVIEWS.raw_name in files:
+        paths[STAGED_REVIEWS] = lake.write("staging", STAGED_REVIEWS, outcome.staged_reviews, run)
+    outcome.release()
     lake.commit("staging", paths, run)
     return outcome.counts
 
@@ -293,15 +318,16 @@ def staging_tables(lake: Lake) -> tuple[RawTables, DataFrame]:
     return raw, lake.table("staging", STAGED_REVIEWS)
 
 
-def full_refresh(spark: SparkSession, files: dict[str, str], lake_root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, files: dict[str, str], lake_root: str, formats: dict[str, csv_ingest.CsvFormat] | None = None) -> DataFrame:
     """Raw CSV files to reports: load, clean, measures, views, warehouse, reports, in that order.
 
     Each stage publishes atomically and replaces its outputs, so rerunning after a stop or a
-    failure at any point ends with the same tables as one uninterrupted run. Returns the row
-    counts of the published clean, snapshot and warehouse tables.
+    failure at any point ends with the same tables as one uninterrupted run. ``formats`` names the
+    layout of files that differ from the usual one. Returns the row counts of the published clean,
+    snapshot and warehouse tables.
     """
     lake = Lake(spark, lake_root)
-    load_staging(lake, files)
+    load_staging(lake, files, formats=formats)
     raw, staged = staging_tables(lake)
     return refresh_from_staging(lake, raw, staged)
 
