@@ -10,7 +10,7 @@ import pytest
 
 from tidemart import schemas
 from tidemart.plans import cleaning, pipeline
-from tidemart.sources.csv_ingest import RejectBudgetExceeded, ingest_files, load_csv, load_reviews_fallback
+from tidemart.sources.csv_ingest import CsvFormat, RejectBudgetExceeded, ingest_files, load_csv, load_reviews_fallback
 from tidemart.sources.lake import Lake
 
 ITEMS_HEADER = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
@@ -133,3 +133,13 @@ def test_staging_layer_is_published_whole(spark, scratch):
     counts = pipeline.load_staging(lake, {"shop_sellers": path})
     assert [tuple(r) for r in counts.collect()] == [("shop_sellers", 1, 0)]
     assert lake.table("staging", "shop_sellers").collect()[0]["seller_zip_code_prefix"] == "01001"
+
+
+def test_each_file_may_have_its_own_format(spark, scratch):
+    sellers = _write(scratch, "shop_sellers", 's1|01001|"a|b"|SP\ns2|2||\n', newline="\r\n")
+    reviews = _write(scratch, "order_reviews", 'r1;o1;5;t;"line\nbreak; and ""quote""";2018-01-01 00:00:00;\n', newline="\r\n")
+    formats = {"shop_sellers": CsvFormat(header=False, sep="|"), "order_reviews": CsvFormat(header=False, sep=";", line_sep="\r\n", multi_line=True)}
+    lake = Lake(spark, f"{scratch}/lake")
+    pipeline.load_staging(lake, {"shop_sellers": sellers, "order_reviews": reviews}, formats=formats)
+    assert sorted(map(tuple, lake.table("staging", "shop_sellers").collect())) == [("s1", "01001", "a|b", "SP"), ("s2", "2", None, None)]
+    assert lake.table("staging", "order_reviews").first()["review_comment_message"] == 'line\r\nbreak; and "quote"'

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tidemart.operators.dedup import distinct_unique, keep_first_per_key
 from tidemart.operators.guards import guard_max_lengths
 from tidemart.operators.keys import with_dense_key
-from tidemart.operators.update import update_from
+from tidemart.operators.update import update_from, update_stored
 from tidemart.plans import analytics, warehouse
+from tidemart.sources.lake import Lake
 
 
 def test_distinct_unique_collapses_copies_and_keeps_nulls(spark):
@@ -144,3 +145,18 @@ def test_rank_by_histogram_matches_rank(spark, descending):
     want = {(r["g"], r["v"]): r["r"] for r in df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(order))).collect()}
     got = {(r["g"], r["v"]): r["_rank"] for r in rank_by_histogram(df, "g", "v", descending=descending).collect()}
     assert got == want
+
+
+def test_stored_update_writes_only_parts_that_change(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    rows = spark.createDataFrame([(1, -1, "a"), (2, -1, "a"), (3, -1, "b"), (4, 7, "c")], "id int, days int, part string")
+    lake.commit("core", {"items": lake.write_parts("core", "items", rows, "first", "part"), "whole": lake.write("core", "whole", rows, "first")}, "first")
+    before = lake.current_paths("core")["items"]
+    source = spark.createDataFrame([(1, 5), (4, 7), (9, 9)], "id int, d int")
+    for name in ("items", "whole"):
+        updated = update_stored(lake, "core", name, source, ["id"], {"days": "d"})
+        assert sorted(tuple(r)[:2] for r in updated.collect()) == [(1, 5), (2, -1), (3, -1), (4, 7)]
+    after = lake.current_paths("core")["items"]
+    assert {label for label in after if after[label] != before[label]} == {"a"}  # in c the value was right already
+    update_stored(lake, "core", "items", source, ["id"], {"days": "d"})
+    assert lake.current_paths("core")["items"] == after

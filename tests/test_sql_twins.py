@@ -10,7 +10,7 @@ import inspect
 import pytest
 
 from tests.conftest import normalise, sql_engine
-from tidemart.plans import analytics, cleaning, measures, pipeline, quality, reports, warehouse
+from tidemart.plans import analytics, behaviour, cleaning, history, measures, pipeline, quality, reports, warehouse
 
 JOBS = [
     ("clean_orders", cleaning.clean_orders, cleaning.CLEAN_ORDERS_SQL),
@@ -23,7 +23,7 @@ JOBS = [
     ("clean_order_reviews", cleaning.clean_order_reviews, cleaning.CLEAN_ORDER_REVIEWS_FROM_RAW_SQL),
     ("window_views_publish", pipeline.window_views_publish, pipeline.WINDOW_VIEWS_PUBLISH_SQL),
 ]
-for module in (quality, measures, warehouse, reports, analytics):
+for module in (quality, measures, warehouse, reports, analytics, behaviour, history):
     for attr in sorted(dir(module)):
         job = getattr(module, attr[:-4].lower(), None)
         if attr.endswith("_SQL") and job is not None and list(inspect.signature(job).parameters)[:1] == ["spark"]:

@@ -24,7 +24,7 @@ from tidemart.operators.dedup import keep_first_per_key
 from tidemart.plans import cleaning, measures, warehouse
 from tidemart.plans.pipeline import lake_for
 from tidemart.plans.sqltext import with_ctes
-from tidemart.session import shared_dir
+from tidemart.session import checkpointed
 from tidemart.sources.lake import WHOLE, Lake, Published, PublishError
 
 LOADED_AT = "loaded_at"
@@ -119,7 +119,6 @@ def merge_deliveries(lake: Lake, batch: Mapping[str, DataFrame]) -> DataFrame:
     again changes nothing. Tables may be missing from ``batch``. Returns the fact.
     """
     spark, run, state = lake.spark, lake.new_run(), _State(lake)
-    shared_dir(spark)
     core: dict = {}
     mart: dict = {}
 
@@ -179,7 +178,7 @@ def merge_deliveries(lake: Lake, batch: Mapping[str, DataFrame]) -> DataFrame:
         .join(members["dim_sellers"], "seller_id", "left")
     )
     arrived = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull() & F.col("seller_key").isNotNull()
-    placed = placed.withColumn("month", F.when(arrived, _month()).otherwise(F.lit(WAITING))).checkpoint()
+    placed = checkpointed(placed.withColumn("month", F.when(arrived, _month()).otherwise(F.lit(WAITING))))
     columns = [*schemas.ORDER_ITEMS.columns, *_SENT.values()]
     item_parts = lake.write_parts("core", "order_items", placed.select(*columns, "month"), run, "month")
     core["order_items"] = state.others("core", "order_items", read) | item_parts

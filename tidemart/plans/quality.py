@@ -112,7 +112,7 @@ def key_conflicts(raw: RawTables) -> DataFrame:
     return union_all(parts)
 
 
-def _blank(field: T.StructField) -> F.Column:
+def is_blank(field: T.StructField) -> F.Column:
     c = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
         return F.coalesce(is_blank_text(c), F.lit(False))
@@ -136,7 +136,7 @@ def null_profile(raw: RawTables) -> DataFrame:
                 F.struct(
                     F.lit(f.name).alias("column_name"),
                     F.col(f.name).cast("string").alias("_v"),
-                    _blank(f).alias("_blank"),
+                    is_blank(f).alias("_blank"),
                 )
                 for f in df.schema.fields
             ]
@@ -384,7 +384,7 @@ CHECK_MAX_LENGTH_SQL = with_ctes(
 )
 
 
-def _blank_sql(field) -> str:
+def blank_count_sql(field) -> str:
     if isinstance(field.dataType, T.StringType):
         return f"count(*) FILTER (WHERE regexp_full_match({field.name}, '[ \\t\\n\\x0B\\f\\r]*'))"
     if isinstance(field.dataType, T.TimestampNTZType):
@@ -394,7 +394,7 @@ def _blank_sql(field) -> str:
 
 STAGING_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{spec.raw_name}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
-    f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, {_blank_sql(f)} AS blank_count, "
+    f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, {blank_count_sql(f)} AS blank_count, "
     f"count(DISTINCT {f.name}) AS distinct_count FROM {spec.raw_name}"
     for spec in schemas.ALL_TABLES
     for f in spec.schema.fields

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tidemart") -> SparkSession:
@@ -43,3 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared folder for one run's intermediate tables."""
     return f"{shared_dir(spark)}/tidemart/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and keeps it in the shared folder, where it outlives any executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
