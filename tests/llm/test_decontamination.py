@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import pytest
 
 from tidemart.llm.decontamination import WORD, BenchmarkIndex, drop_contaminated, find_benchmark_items, fitting_distance
 
@@ -26,6 +29,23 @@ def test_finds_what_exact_alignment_finds():
     assert got <= wanted and len(got) >= 0.98 * len(wanted) > 100
 
 
+@pytest.mark.parametrize("kind", ["delete", "insert", "replace", "any"])
+def test_recall_at_the_greatest_distance(kind):
+    """Items of 5 to 60 words with as many changed words as the similarity allows."""
+    draw = random.Random(kind)
+    items = [(k, " ".join(f"w{draw.randrange(5000)}" for _ in range(n))) for k, n in enumerate((5, 10, 20, 30, 40, 50, 60) * 4)]
+    index, tried, found = BenchmarkIndex(items, 0.8), Counter(), Counter()
+    for item_id, text in items * 15:
+        words = text.split()
+        for _ in range(index.allowed[item_id]):
+            at, edit = draw.randrange(len(words)), draw.choice(["delete", "insert", "replace"]) if kind == "any" else kind
+            words[at : at + (edit != "insert")] = [] if edit == "delete" else ["changed"]
+        size = len(text.split())
+        tried[size] += 1
+        found[size] += item_id in index.matches([" ".join([*made_up(draw, 30), *words, *made_up(draw, 30)])])[0]
+    assert sum(found.values()) >= 0.98 * sum(tried.values()) and all(found[n] >= 0.95 * tried[n] for n in tried), found
+
+
 def test_odd_rows(spark, odd_docs):
     schema = "item_id long, text string, doc_id long"
     benchmark = spark.createDataFrame([(1, "Spam, and eggs spam and", 1), (2, None, 1), (None, "same", 1), (3, "", 1), (3, "été 東京", 1), (1, "Spam, and eggs spam and", 2)], schema)

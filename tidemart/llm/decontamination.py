@@ -7,9 +7,10 @@ inserted, deleted or replaced; 0.8 allows a fifth of the item's words). The sear
    distance. Only windows with that many of them can match, so only these are looked at. A window has the
    size of an item.
 2. The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks over a window's words and repeats
-   each a random number of times, so texts at a small edit distance become sequences that differ in few
-   positions. Tables over randomly sampled positions then find the items that a window may match. There are as
-   many tables as the target recall needs.
+   each a random number of times, so texts at a small edit distance become sequences that agree in many
+   positions. Each table has a random walk of its own and samples one position of its embedding; items that
+   share what it finds there with a window may match it. Longer items may differ by more words, which takes
+   more tables to find.
 3. Each window and item found this way are aligned exactly.
 
 The benchmark must fit on one machine; its size is checked. Documents of any number and length are searched where they
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -33,21 +35,20 @@ from pyspark.sql import functions as F
 from tidemart.llm.storage import documents
 
 WORD = re.compile(r"\w+")
-#: Megabytes of benchmark text that executors can each hold.
-MOST_BENCHMARK_MB = 200
-#: Positions of an embedding that each table samples, and the share of matches that tables must find.
-SAMPLED = 2
-TARGET_RECALL = 0.999
-#: The share of an embedding's positions in which a match at the greatest allowed distance may differ.
-EXPECTED_DIFFERENCE = 0.5
-#: Tables that sample the same random walk.
-TABLES_FROM_WALK = 4
+#: Megabytes of benchmark text at most. An index takes some 60 times that in every Python worker.
+MOST_BENCHMARK_MB = 10
+#: Tables for items of each number of words. With one for each word, they missed 1 in 100 matches at the greatest
+#: distance that a similarity of 0.8 allows; with three, 1 in 1,000 (items of 5 to 60 words, all kinds of edits).
+TABLES_PER_WORD = 3
+LEAST_TABLES = 24
+#: Windows embedded at a time.
+WINDOWS = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hashes(words: list[str]) -> np.ndarray:
-    """A 64-bit number for each word, the same within one Python process."""
-    h = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64) * _MIX
+    """A number for each word, the same in every process. Words that share one only cost time."""
+    h = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint64, len(words)) * _MIX
     return h ^ (h >> np.uint64(29))
 
 
@@ -60,16 +61,26 @@ def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def embed(windows: np.ndarray, seed: int) -> np.ndarray:
-    """CGK embedding of word sequences of one length n (rows) into 3n positions."""
+def embedded_samples(windows: np.ndarray) -> np.ndarray:
+    """What each table samples from the CGK embedding of each window; the windows (rows) have n words each.
+
+    An embedding has 3n positions. At each of them the walk either stays at its word or goes on to the next,
+    by a random bit that depends on the table, the position and the word.
+    """
     rows, n = windows.shape
+    tables = max(LEAST_TABLES, TABLES_PER_WORD * n)
+    positions = np.sort(np.random.default_rng(n).integers(0, 3 * n, tables))
+    walks = np.arange(tables, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
     padded = np.hstack([windows, np.zeros((rows, 1), np.uint64)])
-    at, out = np.zeros(rows, np.int64), np.empty((rows, 3 * n), np.uint64)
-    for j in range(3 * n):
-        out[:, j] = padded[np.arange(rows), at]
-        coin = (out[:, j] + np.uint64(seed * 1000003 + j)) * _MIX  # a random bit for each position and word
-        at = np.minimum(at + ((coin >> np.uint64(60)) & np.uint64(1)).astype(np.int64), n)
-    return out
+    every, at, samples = np.arange(rows)[:, None], np.zeros((rows, tables), np.int64), np.empty((rows, tables), np.uint64)
+    for j in range(positions[-1] + 1):
+        first, past = np.searchsorted(positions, [j, j + 1])
+        words = padded[every, at[:, first:]]
+        samples[:, first:past] = words[:, : past - first]
+        coin = (words ^ (walks[first:] + np.uint64(j))) * _MIX
+        coin = (coin ^ (coin >> np.uint64(32))) * _MIX
+        at[:, first:] = np.minimum(at[:, first:] + (coin >> np.uint64(63)).astype(np.int64), n)
+    return samples
 
 
 def fitting_distance(item: list[str], text: list[str]) -> int:
@@ -103,24 +114,16 @@ class BenchmarkIndex:
             marks = np.zeros(1 << 22, bool)  # tells most other runs apart before they are looked up
             marks[np.array([*places], np.uint64) >> np.uint64(42)] = True
             self.runs[length] = marks, dict(places)
-        tables = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - (1 - EXPECTED_DIFFERENCE) ** SAMPLED))
-        draw = np.random.default_rng(7)
-        self.samples = {size: draw.integers(0, 3 * size, (tables, SAMPLED)) for size in sorted(by_size)}
-        self.buckets = defaultdict(list)
-        for size, members in by_size.items():
-            for table, keys in enumerate(self._keys(np.stack([_hashes(self.words[k]) for k in members]))):
-                for k, key in zip(members, keys):
-                    self.buckets[size, table, key].append(k)
-
-    def _keys(self, windows: np.ndarray) -> Iterator[list[bytes]]:
-        """For each table, what it samples from each window."""
-        for table, positions in enumerate(self.samples[windows.shape[1]]):
-            embedded = embed(windows, table // TABLES_FROM_WALK) if table % TABLES_FROM_WALK == 0 else embedded
-            yield [row.tobytes() for row in embedded[:, positions]]
-
-    def _windows(self, hashed: np.ndarray) -> set[tuple[int, int]]:
-        """(size, start) of the windows of a text that hold enough of an item's runs, in almost the same places."""
-        windows, shifts = set(), defaultdict(list)
+        self.samples: dict[int, np.ndarray] = {}  # of each item, one value for each table
+        for members in by_size.values():
+            for at in range(0, len(members), WINDOWS):
+                part = members[at : at + WINDOWS]
+                self.samples.update(zip(part, embedded_samples(np.stack([_hashes(self.words[k]) for k in part]))))
+
+    def _windows(self, hashed: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """The windows of a text, by size and start, that hold enough of an item's runs in almost the same places, and
+        these items. No other item can match there."""
+        windows, shifts = defaultdict(set), defaultdict(list)
         for length, (marks, places) in self.runs.items():
             runs = _runs(hashed, length)
             for at in np.flatnonzero(marks[runs >> np.uint64(42)]).tolist():
@@ -129,7 +132,9 @@ class BenchmarkIndex:
         for k, found in shifts.items():
             found.sort()
             least = self.least[k]
-            windows |= {(len(self.words[k]), a) for a, b in zip(found, found[least - 1 :]) if b - a <= self.allowed[k]}
+            for a, b in zip(found, found[least - 1 :]):
+                if b - a <= self.allowed[k]:
+                    windows[len(self.words[k]), a].add(k)
         return windows
 
     def matches(self, texts: list[str | None]) -> list[list[int]]:
@@ -137,17 +142,18 @@ class BenchmarkIndex:
         split, by_size = [WORD.findall((t or "").lower()) for t in texts], defaultdict(list)
         for doc, words in enumerate(split):
             hashed = _hashes(words)
-            for size, start in self._windows(hashed):
+            for (size, start), items in self._windows(hashed).items():
                 window = np.zeros(size, np.uint64)
                 inside = hashed[max(0, start) : max(0, start + size)]
                 window[max(0, -start) : max(0, -start) + len(inside)] = inside
-                by_size[size].append((doc, start, window))
+                by_size[size].append((doc, start, items, window))
         found: list[set[int]] = [set() for _ in texts]
         for size, windows in by_size.items():
             pairs, reach = set(), size // 4 + 1
-            for table, keys in enumerate(self._keys(np.stack([w for _, _, w in windows]))):
-                for (doc, start, _), key in zip(windows, keys):
-                    pairs |= {(doc, k, start) for k in self.buckets.get((size, table, key), ())}
+            for at in range(0, len(windows), WINDOWS):
+                part = windows[at : at + WINDOWS]
+                for (doc, start, items, _), sampled in zip(part, embedded_samples(np.stack([w for *_, w in part]))):
+                    pairs |= {(doc, k, start) for k in items if (self.samples[k] == sampled).any()}  # they meet in a table
             for doc, k, start in sorted(pairs):
                 near = split[doc][max(0, start - reach) : max(0, start + size + reach)]
                 if self.ids[k] not in found[doc] and fitting_distance(self.words[k], near) <= self.allowed[k]:
