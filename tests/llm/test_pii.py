@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
+import time
 
 import numpy as np
 
-from tidemart.llm.pii import base_spans, find_personal_data, labeler_reliabilities, luhn, personal_data
+from tidemart.llm.pii import base_spans, candidates, find_personal_data, labeler_reliabilities, luhn, personal_data
 
 # All addresses and numbers here are made up.
 TEXT = "été jo.x+1@mail.example.com, 10.0.0.255 and 10.0.0.256; card 4111 1111-1111 1111 or 4111111111111112, +49 (30) 1234-567."
@@ -55,3 +58,37 @@ def test_digests(spark, scratch):
     listed = ",".join(f"{k}:{a}:{b}" for k, a, b in base_spans(TEXT))
     assert tuple(found[1][1:6]) == (1, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest())
     assert tuple(found[2][1:]) == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
+def test_exact_patterns_match_a_plain_search():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def fits(kind, text):
+        digits = re.sub("[^0-9]", "", text)
+        if kind == "ip":
+            return all(int(part) <= 255 for part in text.split("."))
+        return kind == "email" or (16 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 8 <= len(digits) <= 15)
+
+    draw = random.Random(8)
+    pieces = ["a", "b_c", "@", "@", ".", ".", "-", "+", " ", "1", "25", "4111 1111-1111 1111", "300", "é", "(", "x@y.z", "+49 30 12345"]
+    for _ in range(4000):
+        text = "".join(draw.choice(pieces) for _ in range(draw.randrange(25)))
+        assert base_spans(text) == [(k, *m.span()) for k, p in plain.items() for m in re.finditer(p, text) if fits(k, m[0])], text
+
+
+def test_long_runs_take_little_time():
+    start = time.monotonic()
+    for text in ("a" * 1_000_000 + "(at)", "1" * 1_000_000, "a" * 1_000_000 + "@", "@" * 1_000_000, "1.1." * 250_000, "(at)" * 250_000, "030 1234 5678, " * 20_000):
+        candidates(text)
+    assert time.monotonic() - start < 20
+
+
+def test_ids_stay_exact_beside_missing_ones(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None]
+    docs = spark.createDataFrame([(i, "a@b.example") for i in ids], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in find_personal_data(docs).collect()} == set(ids)

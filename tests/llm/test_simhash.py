@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from tidemart.llm.components import connected_components
-from tidemart.llm.simhash import drop_near_duplicates, fingerprint, links_within, near_duplicates
+from tidemart.llm.simhash import drop_near_duplicates, fingerprint, links_within, near_duplicates, simhash_components
 
 
 def plain_components(values, radius):
@@ -65,6 +65,24 @@ def test_documents_match_all_pairs(spark, odd_docs):
     ids = sorted({(r.doc_id, r.fingerprint % 2**64) for r in found})
     name = [ids[n][0] for n in plain_components([f for _, f in ids], 2)]
     assert {r.doc_id: r.component_id for r in found} == dict(zip([i for i, _ in ids], name))
-    assert sorted(r.doc_id for r in drop_near_duplicates(docs).dropDuplicates(["doc_id"]).collect()) == sorted(set(name))
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == sorted(set(name))
     assert near_duplicates(odd_docs).count() == odd_docs.count()
     assert near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_near_copies_go_row_by_row(spark):
+    # Made-up rows: copies without a doc_id, a copy under another text's doc_id, and a row given twice.
+    one, two, three = ("one text about the sea", "another one about hills", "a third one on rivers")
+    rows = [(None, one)] * 3 + [(1, two), (2, two), (2, three), (3, three), (4, "alone"), (4, "alone"), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _digest string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, [(None, one), (1, two), (2, three), (4, "alone"), (5, None)]))
+
+
+def test_ids_stay_exact_beside_missing_ones(spark, scratch):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None]
+    spark.createDataFrame([(i, f"text number {i} is its own") for i in ids], "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    found = simhash_components(spark, scratch).collect()
+    assert {r.doc_id for r in found} == {r.component_id for r in found} == set(ids)
+    assert all(r.fingerprint == f"{fingerprint(f'text number {r.doc_id} is its own', 3) % 2**64:016x}" for r in found)

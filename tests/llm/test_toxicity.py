@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tidemart.llm.toxicity import NearestExamples, drop_toxic, score_toxicity, toxicity_scores
+from tidemart.llm.toxicity import NearestExamples, TermFinder, drop_toxic, score_toxicity, toxicity_scores
 
 
 def test_search_finds_the_nearest_exactly():
@@ -24,14 +24,27 @@ def test_search_finds_the_nearest_exactly():
         assert np.allclose(found, cosines[: len(found)])
 
 
-def test_held_out_accuracy(spark, data_root):
-    folder = f"{data_root}/sf0.1"
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").select("toxic", "predicted", "score").collect()
-    right = sum(r.toxic == r.predicted for r in rows) / len(rows)
-    found = sum(r.toxic * r.predicted for r in rows) / sum(r.toxic for r in rows)
-    assert len(rows) > 500 and right > 0.97 and found > 0.9
+def test_terms_are_counted_at_their_places():
+    finder = TermFinder(["clow", "is ", "été "])
+    assert finder.counts("Clowns, a clown; aclown is this. IS it_is été étés") == ((0, 2), (1, 2), (2, 1))
+    assert finder.counts(None) == finder.counts("") == TermFinder([]).counts("clown") == ()
+
+
+@pytest.mark.parametrize("size, least", [("sf0.001", 0.4), ("sf0.01", 0.6), ("sf0.1", 0.9)])
+def test_held_out_accuracy(spark, data_root, size, least):
+    """Learned from few examples or many: words that only occur once or twice among the examples can't be learned."""
+    folder = f"{data_root}/{size}"
+    labels, docs = spark.read.parquet(f"{folder}/labels.parquet"), spark.read.parquet(f"{folder}/documents.parquet")
+    rows = toxicity_scores(spark, folder).join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").select("toxic", "predicted", "score", "held_out", "lang").collect()
     assert all(0 <= r.score <= 1 for r in rows)
+    harmless = [r.predicted for r in rows if not r.toxic]
+    assert sum(harmless) <= 0.01 * len(harmless)
+    for part in (rows, [r for r in rows if r.held_out]):
+        assert sum(r.toxic * r.predicted for r in part) >= least * sum(r.toxic for r in part)
+    if size == "sf0.1":
+        for lang in ("en", "de", "fr", "es"):
+            toxic = [r.predicted for r in rows if r.toxic and r.lang == lang]
+            assert sum(toxic) > 0.8 * len(toxic) > 20
 
 
 @pytest.mark.parametrize("known", [0, 6])
@@ -53,3 +66,10 @@ def test_rows_without_a_doc_id_are_judged_by_their_own_text(spark):
     kept = drop_toxic(docs, labels).collect()
     assert len(kept) == 201 and not any("idiot" in r.text for r in kept)
     assert [r.text for r in kept if r.doc_id is None] == ["you are very kind today"]
+
+
+def test_ids_stay_exact_beside_missing_ones(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None]
+    docs = spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(ids[0], 1), (ids[1], 0)], "doc_id long, toxic int")
+    assert {r.doc_id for r in score_toxicity(docs, labels).collect()} == set(ids)

@@ -13,6 +13,7 @@ from tidemart.llm.warc import page_record, read_archives, read_records, write_ar
 def made_up(spark):
     rows = [(1, "http://a.example/é x", "same"), (2, None, "same"), (3, "u", ""), (4, "u", None), (5, "u", "WARC/1.1\r\n\r\nété" * 90000)]
     rows += [(9, "u", "same"), (9, "u", "same"), (None, "u", "same"), (None, None, "alone"), (7, "u", "own")]
+    rows += [((1 << 60) + k, "u", "large ids") for k in (1, 3)]
     return spark.createDataFrame([(*r, "x", 5) for r in rows], "page_id long, url string, html string, digest string, holder int")
 
 
@@ -48,3 +49,15 @@ def test_reader_finds_damage():
     for damaged in (whole[:-9], changed, gzip.compress(gzip.decompress(whole)[:-4])):
         with pytest.raises(ValueError):
             list(read_records(io.BytesIO(damaged)))
+
+
+def test_reader_takes_records_of_other_writers():
+    # A made-up archive: no digest, no HTTP length, and a record that isn't a response.
+    http = b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\nsome text"
+    archive = b""
+    for kind, content, block in (("warcinfo", "application/warc-fields", b"software: x\r\n"), ("response", "application/http; msgtype=response", http)):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+        archive += gzip.compress(head + block + b"\r\n\r\n")
+    info, page = read_records(io.BytesIO(archive))
+    assert info.payload == b"software: x\r\n" and page.payload == b"some text"
+    assert page.http["content-length"] == "9" and page.headers["warc-payload-digest"].startswith("sha1:")

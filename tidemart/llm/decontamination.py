@@ -28,6 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,14 +176,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     """(doc_id, items) for each row of ``docs`` that holds items of ``benchmark`` (item_id, text)."""
     items = _shared_items(benchmark)
 
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = BenchmarkIndex(items.value, similarity)
-        for frame in frames:
-            found = pd.Series(index.matches(frame["text"].tolist()), index=frame.index, dtype=object)
-            holds = found.map(len) > 0
-            yield pd.DataFrame({"doc_id": frame["doc_id"][holds], "items": found[holds]})
+        for batch in batches:
+            found = pa.array(index.matches(batch["text"].to_pylist()), pa.list_(pa.int64()))
+            found = pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "items"])
+            yield found.filter(pc.greater(pc.list_value_length(found["items"]), 0))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(search, "doc_id long, items array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, "doc_id long, items array<long>")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -20,26 +20,32 @@ empty texts have no spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.storage import documents, stored
 
 KINDS = ("email", "ip", "card", "phone")
+#: Patterns of addresses start at their sign; ``_around_signs`` adds the name in front, so long runs are read once.
 BASE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 LOOSE = {
-    "email": re.compile(r"[\w.+-]+ ?(?:\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+", re.I),
+    "email": re.compile(r"(?:\(at\)|\[at\]) ?[\w-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]++)+", re.I),
     "phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,5}){2,4}(?![\w-])"),
 }
+#: A sign, and the name in front of it, read backwards.
+SIGNS = {"exact": re.compile("@"), "loose": re.compile(r"\(at\)|\[at\]", re.I)}
+NAMES = {"exact": re.compile(r"[A-Za-z0-9._%+-]+"), "loose": re.compile(r" ?[\w.+-]+")}
 TOP_DOMAINS = frozenset("com org net edu gov info io de fr es it uk eu nl ch at be pl se us ca au jp in br".split())
 CALLING_CODES = ("1", "20", "27", "30", "31", "32", "33", "34", "39", "41", "43", "44", "46", "47", "48", "49", "52", "55", "61", "81", "86", "91")
 CARD_STARTS = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "60", "62", "65")
@@ -63,11 +69,24 @@ def _valid(kind: str, text: str) -> bool:
     return {"email": True, "card": 16 <= len(digits) <= 19 and luhn(digits), "phone": 8 <= len(digits) <= 15}[kind]
 
 
+def _around_signs(text: str, way: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of addresses: a name, a sign and a domain, leftmost first and without overlaps."""
+    free = 0
+    for sign in SIGNS[way].finditer(text):
+        name = NAMES[way].match(text[free : sign.start()][::-1])
+        domain = name and (BASE if way == "exact" else LOOSE)["email"].match(text, sign.start())
+        free = domain.end() if domain else sign.end()  # names can't hold signs
+        if domain:
+            yield sign.start() - name.end(), domain.end()
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the exact patterns' matches, in code points."""
-    has_digit = re.search("[0-9]", text)
-    kinds = [k for k in KINDS if ("@" in text if k == "email" else has_digit and ("+" in text or k != "phone"))]
-    return [(k, *m.span()) for k in kinds for m in BASE[k].finditer(text) if _valid(k, m[0])]
+    found = [("email", a, b) for a, b in _around_signs(text, "exact")]
+    if re.search("[0-9]", text):
+        kinds = [k for k in KINDS[1:] if "+" in text or k != "phone"]
+        found += [(k, *m.span()) for k in kinds for m in BASE[k].finditer(text) if _valid(k, m[0])]
+    return found
 
 
 def _votes(kind: str, text: str, base: bool, before: str) -> tuple[str, str]:
@@ -90,11 +109,13 @@ def candidates(text: str | None) -> list[tuple[int, int, int, bool, str, str]]:
     """Every span that a pattern finds, exact ones first: (kind, start, end, base, votes, features)."""
     text = text or ""
     found = [(*s, True) for s in base_spans(text)]
-    taken = [(a, b) for _, a, b, _ in found]
-    lowered = "(at)" in text or "[at]" in text or "(AT)" in text or "[AT]" in text
-    for kind in ("email",) * lowered + ("phone",) * bool(re.search("[0-9]", text)):
-        spans = ((kind, *m.span(), False) for m in LOOSE[kind].finditer(text))
-        found += [s for s in spans if all(s[2] <= a or s[1] >= b for a, b in taken)]
+    taken = sorted((a, b) for _, a, b, _ in found)
+    starts, ends = [a for a, _ in taken], [*accumulate((b for _, b in taken), max)]
+    spans = [("email", *s) for s in _around_signs(text, "loose")] + [("phone", *m.span()) for m in LOOSE["phone"].finditer(text)]
+    for kind, a, b in spans:
+        before = bisect_left(starts, b)  # exact spans that start before this one ends
+        if not before or ends[before - 1] <= a:
+            found.append((kind, a, b, False))
     return [(KINDS.index(k), a, b, base, *_votes(k, text[a:b], base, text[max(0, a - 24) : a])) for k, a, b, base in found]
 
 
@@ -132,11 +153,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: doc_id and spans, an array of (kind, start, end, base) ordered by kind and
     start. Offsets count code points; ends are exclusive."""
 
-    def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": [candidates(t) for t in frame["text"]]})
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["kind", "start", "end", "base", "votes", "features"]
+        kinds = pa.struct([*zip(names, [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.string(), pa.string()])])
+        for batch in batches:
+            spans = [[dict(zip(names, span)) for span in candidates(t.as_py())] for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(kinds))], ["doc_id", "spans"])
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(collect, f"doc_id long, spans array<{_SPAN}>")
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, f"doc_id long, spans array<{_SPAN}>")
     found = stored(found, "pii-candidates")
     kinds = found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes", "s.features").count().collect()  # some hundred rows
     accepted = []

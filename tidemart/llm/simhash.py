@@ -20,9 +20,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemart.llm.components import connected_components
 from tidemart.llm.storage import documents, small, stored
@@ -51,15 +53,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > n, bitorder="little").tobytes(), "little", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fingerprint) of every row; NULL texts count as empty."""
+def fingerprints(docs: DataFrame, shingle: int, *columns: Column) -> DataFrame:
+    """(doc_id, ``columns``, fingerprint) of every row; NULL texts count as empty."""
 
-    def compute(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            values = np.fromiter((fingerprint(t, shingle) for t in frame["text"]), np.int64, len(frame))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": values})
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch["text"]), np.int64, len(batch))
+            yield batch.drop_columns(["text"]).append_column("fingerprint", pa.array(values))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(compute, "doc_id long, fingerprint long")
+    rows = docs.select("text", F.col("doc_id").cast("long"), *columns)
+    return rows.mapInArrow(compute, StructType([*rows.schema[1:], StructField("fingerprint", LongType())]))
 
 
 def links_within(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -108,11 +111,9 @@ def _above(counters: np.ndarray, radius: int) -> np.ndarray:
     return above
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """One row for each row of ``docs``: doc_id, fingerprint (long) and component_id, the smallest doc_id
-    that links lead to. Texts without words have fingerprint 0 and link like others. Rows without a doc_id
-    name no component, but link others."""
-    prints = stored(fingerprints(docs, shingle), "simhash")
+def _classes(prints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, component, component_id) of all fingerprints: a component is named by one of its fingerprints, and
+    by its smallest doc_id, if any."""
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-nodes")
 
     width = 64 // BANDS
@@ -134,15 +135,46 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     parts = stored(connected_components(links), "simhash-components").withColumnRenamed("node", "fingerprint")
     named = nodes.join(parts, "fingerprint")
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    linked = stored(named.join(names, "component").select("fingerprint", "component_id"), "simhash-linked")
-    classes = nodes.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
-    return prints.join(small(stored(classes, "simhash-classes")), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    linked = stored(named.join(names, "component").select("fingerprint", "component", "component_id"), "simhash-linked")
+    component = F.coalesce("component", "fingerprint").alias("component")
+    classes = nodes.join(linked, "fingerprint", "left").select("fingerprint", component, F.coalesce("component_id", "first").alias("component_id"))
+    return small(stored(classes, "simhash-classes"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One row for each row of ``docs``: doc_id, fingerprint (long) and component_id, the smallest doc_id
+    that links lead to. Texts without words have fingerprint 0 and link like others. Rows without a doc_id
+    name no component, but link others."""
+    prints = stored(fingerprints(docs, shingle), "simhash")
+    return prints.join(_classes(prints, radius), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` that name their component, with all their columns; one document of each."""
-    kept = near_duplicates(docs, shingle, radius).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """One row of ``docs`` for each component, with all its columns: that with the smallest doc_id. Rows are told apart
+    by doc_id and text, so a repeated or missing doc_id neither saves a copy nor removes another text."""
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    prints = stored(fingerprints(docs, shingle, digest.alias("digest")), "simhash")
+    rows = prints.join(_classes(prints, radius), "fingerprint").groupBy("component", "doc_id", "digest").agg(F.count(F.lit(1)).alias("times"))
+    rows = stored(rows, "simhash-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    first = rows.groupBy("component").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    others = rows.join(small(stored(first, "simhash-first")), "component").where(order != F.col("first"))
+
+    def same_row(keys: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(keys["_doc_id"]) & (digest_of_docs == keys["_digest"])
+
+    def keys(df: DataFrame, purpose: str) -> DataFrame:
+        return small(stored(df.select(F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest")).distinct(), purpose))
+
+    digest_of_docs = F.md5(F.coalesce(docs["text"], F.lit("")))
+    others = keys(others, "simhash-others")
+    kept = docs.join(others, same_row(others), "left_anti")
+    repeated = keys(rows.where("times > 1"), "simhash-repeated")
+    if repeated.isEmpty():
+        return kept
+    free = "_" * (1 + max(map(len, docs.columns)))  # a column name that ``docs`` doesn't have
+    once = kept.join(repeated, same_row(repeated), "left_semi").withColumn(free, digest).dropDuplicates(["doc_id", free]).drop(free)
+    return kept.join(repeated, same_row(repeated), "left_anti").unionByName(once)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is a TF-IDF vector over the terms (starts of words) that tell toxic from harmless examples. Its score is a vote of the
-examples with the highest cosine, nearer ones counting more, and the votes are calibrated on the
-examples themselves, each judged without its own label. The nearest examples come back as evidence.
+A text is a TF-IDF vector over terms: whole words, and starts of words, so that inflected forms and compounds count
+together. Its score is a vote of the examples with the highest cosine, nearer ones counting more, and the votes are
+calibrated on the examples themselves, each judged without its own label. The nearest examples come back as evidence.
+
+All words of the examples are looked at, whatever their length or number. Those count that mostly occur in toxic
+examples, and do so more often than chance explains (see ``_telling_terms``), so ordinary prose doesn't drown them.
 
 Examples with equal vectors are one entry that votes for all of them. Entries lie in an inverted
 index cut into blocks that store each term's largest weight. A search visits blocks by the score
@@ -18,32 +21,67 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from math import exp, lgamma, log
 
+import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.storage import documents, stored
 
-#: A term is the start of a word, so that inflected forms count as one term.
-TERM = re.compile(r"(?<!\w)\w{1,4}")
-#: Labelled documents that serve as examples at most, and terms chosen from them.
+WORD = re.compile(r"\w+")
+#: A word's terms are its starts of these lengths, and the whole word, marked with a blank.
+STARTS = (4, 6, 8)
+#: Labelled documents that serve as examples at most.
 EXAMPLES = 20_000
-TERMS = 256
-#: How many standard errors a term's share must differ between toxic and harmless examples.
-LEAST_DIFFERENCE = 8.0
+#: A term counts if chance explains at most this share of the terms that are as telling.
+CHANCE = 0.3
 NEIGHBOURS = 25
 BLOCK = 64
+#: Terms that a task counts before it passes the counts on.
+TERMS_IN_MEMORY = 500_000
+
+TermCounts = tuple[tuple[int, int], ...]
+
+
+class TermFinder:
+    """Counts given terms in texts, in one pass over each."""
+
+    def __init__(self, terms: list[str]):
+        self.found = ahocorasick.Automaton()
+        for term in {t.rstrip(" ") for t in terms}:
+            ids = [(k, len(term), t.endswith(" ")) for k, t in enumerate(terms) if t.rstrip(" ") == term]
+            self.found.add_word(term, ids)
+        self.found.make_automaton()
+        self.empty = not terms
+
+    def counts(self, text: str | None) -> TermCounts:
+        """((term, times), ...) in order of terms."""
+        if self.empty or not text:
+            return ()
+        text, times = text.lower(), Counter()
+        for last, ids in self.found.iter(text):
+            for term, length, whole in ids:
+                if not _in_word(text, last - length) and not (whole and _in_word(text, last + 1)):
+                    times[term] += 1
+        return tuple(sorted(times.items()))
+
+
+def _in_word(text: str, at: int) -> bool:
+    return 0 <= at < len(text) and (text[at].isalnum() or text[at] == "_")
 
 
 class NearestExamples:
     """The index over examples, and the calibration of its votes."""
 
-    def __init__(self, examples: list[tuple[int, tuple[tuple[int, int], ...], int]], frequencies: np.ndarray, documents: int):
+    def __init__(self, examples: list[tuple[int, TermCounts, int]], frequencies: np.ndarray, documents: int):
         """``examples``: (doc_id, ((term, times), ...), label); ``frequencies``: documents that hold each term."""
-        self.weights = np.append(np.log((documents + 1) / (frequencies + 1)) + 1, 1.0)  # the last is the constant component
+        weights = np.log((documents + 1) / (frequencies + 1)) + 1
+        self.weights = np.append(weights, weights.mean() if len(weights) else 1.0)  # the last is the constant component
         groups = defaultdict(list)
         for doc_id, counts, label in examples:
             groups[counts].append((doc_id, label))
@@ -65,12 +103,12 @@ class NearestExamples:
         self.known: dict[tuple, tuple[float, list[int]]] = {}
         self._calibrate(keys)
 
-    def _vector(self, counts: tuple[tuple[int, int], ...]) -> tuple[list[int], np.ndarray]:
+    def _vector(self, counts: TermCounts) -> tuple[list[int], np.ndarray]:
         terms = [*(t for t, _ in counts), len(self.weights) - 1]
         values = self.weights[terms] * (1 + np.log([*(n for _, n in counts), 1]))
         return terms, values / np.linalg.norm(values)
 
-    def nearest(self, counts: tuple[tuple[int, int], ...]) -> list[tuple[float, int]]:
+    def nearest(self, counts: TermCounts) -> list[tuple[float, int]]:
         """(cosine, entry) of the nearest entries that together hold NEIGHBOURS + 1 examples."""
         terms, values = self._vector(counts)
         bounds = values @ self.largest[terms]
@@ -93,16 +131,22 @@ class NearestExamples:
         return sum(self.size[e] for _, e in found) > NEIGHBOURS
 
     def _vote(self, found: list[tuple[float, int]], without: tuple[int, int] | None = None) -> float:
-        """The weighted share of toxic examples; ``without`` leaves out one example (entry, label)."""
+        """The weighted share of toxic ones among the nearest examples; ``without`` leaves out one (entry, label). Of an
+        entry that stands for more examples than are still wanted, only so many vote, split like all of its examples."""
         votes = toxic = 0.0
+        wanted = NEIGHBOURS
         for cosine, entry in found:
-            weight = 1 / (0.05 + 1 - min(cosine, 1.0))
             own = without is not None and without[0] == entry
-            votes += weight * (self.size[entry] - own)
-            toxic += weight * (self.toxic[entry] - (without[1] if own else 0))
+            size = self.size[entry] - own
+            if size and wanted:
+                voting = min(size, wanted)
+                wanted -= voting
+                weight = voting / (0.05 + 1 - min(cosine, 1.0))
+                votes += weight
+                toxic += weight * (self.toxic[entry] - (without[1] if own else 0)) / size
         return toxic / votes if votes else float(self.toxic.sum() / max(1, self.size.sum()))
 
-    def _calibrate(self, keys: list[tuple]) -> None:
+    def _calibrate(self, keys: list[TermCounts]) -> None:
         """Isotonic regression of the examples' labels on their votes (pool adjacent violators)."""
         rows = []
         for entry, counts in enumerate(keys):
@@ -119,7 +163,7 @@ class NearestExamples:
         self.votes = [p[0] / p[2] for p in pools] or [0.0]
         self.shares = [p[1] / p[2] for p in pools] or [0.0]
 
-    def score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
+    def score(self, counts: TermCounts) -> tuple[float, list[int]]:
         """The probability that a text is toxic, and the doc_ids of the nearest examples."""
         if counts not in self.known:
             found = self.nearest(counts) if len(self.size) else []
@@ -130,54 +174,89 @@ class NearestExamples:
         return self.known[counts]
 
 
-def _distinguishing_terms(examples: DataFrame) -> list[str]:
-    """The terms whose share of documents differs most between toxic and harmless examples."""
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = {label: Counter() for label in (0, 1)}
-            for text, label in zip(frame["text"], frame["toxic"]):
-                found[label].update(set(TERM.findall((text or "").lower())))
-            for label, terms in found.items():
-                yield pd.DataFrame({"term": pd.Series(list(terms), dtype=object), "toxic": label, "n": list(terms.values())})
+def _terms_of(word: str) -> list[str]:
+    return [word[:n] for n in STARTS if len(word) >= n] + [word + " "]
+
+
+def _more_than_chance(cells: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Which kinds of terms are telling. ``cells`` holds (texts, toxic texts, terms): how many terms occur in so many
+    texts. Terms are compared with those that occur in equally many texts: if toxic and harmless texts used them alike,
+    the number of terms with as many toxic texts would follow the binomial distribution."""
+    toxic = sum(k * c for _, k, c in cells) / max(1, sum(n * c for n, _, c in cells))
+    by_texts = defaultdict(list)
+    for n, k, c in cells:
+        by_texts[n].append((k, c))
+    telling = []
+    for n, counts in by_texts.items():
+        terms, as_telling = sum(c for _, c in counts), 0
+        for k, c in sorted(counts, reverse=True):
+            as_telling += c
+            if 2 * k < n:
+                break
+            chance = sum(exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(toxic) + (n - i) * log(1 - toxic)) for i in range(k, n + 1)) if toxic < 1 else 1
+            if terms * chance <= CHANCE * as_telling:
+                telling.append((n, k))
+    return telling
 
-    n = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    if len(n) < 2:
-        return []
-    by_label = examples.mapInPandas(count, "term string, toxic int, n long").groupBy("term")
-    shares = by_label.agg(*[(F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)) / n[k]).alias(f"p{k}") for k in (0, 1)])
-    pooled = (F.col("p0") * n[0] + F.col("p1") * n[1]) / (n[0] + n[1])
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n[0] + 1 / n[1]) + 1e-12)
-    strength = F.abs(F.col("p1") - F.col("p0")) / error
-    chosen = shares.select("term", strength.alias("strength")).where(F.col("strength") >= LEAST_DIFFERENCE)
-    return sorted(r["term"] for r in chosen.orderBy(F.desc("strength"), "term").limit(TERMS).collect())
 
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """The terms that mostly occur in toxic examples, more often than by chance. Copies of a text are weaker
+    evidence than different texts: 1 counts once, 2 twice, 4 three times, and so on. Where the start of a word tells,
+    longer starts and whole words add nothing and are left out."""
 
-def _counts(text: str | None, terms: dict[str, int]) -> tuple[tuple[int, int], ...]:
-    """((term, times), ...) of a text."""
-    return tuple(sorted(Counter(terms[w] for w in TERM.findall((text or "").lower()) if w in terms).items()))
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, Counter] = {0: Counter(), 1: Counter()}
 
+        def counted() -> Iterator[pd.DataFrame]:
+            for label, terms in found.items():
+                yield pd.DataFrame({"term": pd.Series(list(terms), dtype=object), "toxic": label, "n": list(terms.values())})
+                terms.clear()
 
-def _learn(docs: DataFrame, labels: DataFrame) -> Broadcast[tuple[dict[str, int], NearestExamples]]:
+        for frame in frames:
+            for text, label, copies in zip(frame["text"], frame["toxic"], frame["copies"]):
+                terms = {t for w in set(WORD.findall((text or "").lower())) for t in _terms_of(w)}
+                for _ in range(copies.bit_length()):
+                    found[label].update(terms)
+                if len(found[0]) + len(found[1]) > TERMS_IN_MEMORY:
+                    yield from counted()
+        yield from counted()
+
+    texts = examples.groupBy("text", "toxic").agg(F.count(F.lit(1)).alias("copies"))
+    by_term = texts.mapInPandas(count, "term string, toxic int, n long").groupBy("term")
+    by_term = stored(by_term.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("toxic")).alias("k")).where("n > 1"), "toxicity-terms")
+    cells = [tuple(r) for r in by_term.groupBy("n", "k").count().collect()]  # pairs of counts up to EXAMPLES; few are taken
+    telling = examples.sparkSession.createDataFrame(_more_than_chance(cells), "n long, k long")
+    chosen = {r["term"] for r in by_term.join(F.broadcast(telling), ["n", "k"]).select("term").collect()}
+    return sorted(t for t in chosen if not any(t[:n] in chosen for n in STARTS if n < len(t)))
+
+
+def _learn(docs: DataFrame, labels: DataFrame) -> Broadcast[tuple[list[str], NearestExamples]]:
     """The terms and the index over the labelled documents, sent to all executors."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = stored(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(EXAMPLES), "toxicity-labels")
     examples = stored(docs.join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
-    terms = {t: k for k, t in enumerate(_distinguishing_terms(examples))}
+    terms = _telling_terms(examples)
+
+    def frequency(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder, found, texts = TermFinder(terms), np.zeros(len(terms), np.int64), 0
+        for frame in frames:
+            texts += len(frame)
+            for text in frame["text"]:
+                found[[t for t, _ in finder.counts(text)]] += 1
+        yield pd.DataFrame({"term": np.arange(-1, len(terms)), "n": [texts, *found]})
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder = TermFinder(terms)
         for frame in frames:
-            rows = [_counts(t, terms) for t in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "terms": [[t for t, _ in r] for r in rows], "times": [[n for _, n in r] for r in rows]})
-
-    described = stored(docs.mapInPandas(describe, "doc_id long, terms array<int>, times array<int>"), "toxicity-terms")
-    frequencies = np.zeros(len(terms))
-    for r in described.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # at most TERMS rows
-        frequencies[r["term"]] = r["count"]
-    learned = described.join(F.broadcast(chosen), "doc_id").collect()  # at most EXAMPLES short rows
+            rows = [finder.counts(t) for t in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [[t for t, _ in r] for r in rows], "times": [[n for _, n in r] for r in rows]})
+
+    sums = {r["term"]: r["n"] for r in docs.select("text").mapInPandas(frequency, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
+    learned = examples.mapInPandas(describe, "doc_id long, toxic int, terms array<int>, times array<int>").collect()  # EXAMPLES short rows, or one for each row that repeats a doc_id
     rows = sorted((r["doc_id"], tuple(zip(r["terms"], r["times"])), r["toxic"]) for r in learned)
-    return docs.sparkSession.sparkContext.broadcast((terms, NearestExamples(rows, frequencies, described.count())))
+    frequencies = np.array([sums.get(k, 0) for k in range(len(terms))], float)
+    return docs.sparkSession.sparkContext.broadcast((terms, NearestExamples(rows, frequencies, sums.get(-1, 0))))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -185,14 +264,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of the nearest examples). Only ``labels`` (doc_id, toxic; NULLs are ignored) are learned from."""
     learned = _learn(docs, labels)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, index = learned.value
-        for frame in frames:
-            found = [index.score(_counts(t, terms)) for t in frame["text"]]
+        finder = TermFinder(terms)
+        for batch in batches:
+            found = [index.score(finder.counts(t.as_py())) for t in batch["text"]]
             scores = np.array([s for s, _ in found], float)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype("int32"), "evidence": [e for _, e in found]})
+            evidence = pa.array([e for _, e in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores), pa.array((scores >= 0.5).astype("int32")), evidence], ["doc_id", "score", "predicted", "evidence"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, score double, predicted int, evidence array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double, predicted int, evidence array<long>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -203,8 +284,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     @F.pandas_udf("boolean")
     def harmless(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         terms, index = learned.value
+        finder = TermFinder(terms)
         for text in texts:
-            yield pd.Series([index.score(_counts(t, terms))[0] < 0.5 for t in text], dtype=bool)
+            yield pd.Series([index.score(finder.counts(t))[0] < 0.5 for t in text], dtype=bool)
 
     return docs.where(harmless("text"))
 

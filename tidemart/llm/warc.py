@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from tidemart.session import scratch_path
 _CHUNK = 1 << 20
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_SCHEMA = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
+_READ_TYPES = {name: {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[kind] for name, kind in map(str.split, _READ_SCHEMA.split(","))}
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,8 @@ def _members(file: BinaryIO) -> Iterator[bytearray]:
 
 
 def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of an archive in order. Raises ValueError where lengths or digests don't hold."""
+    """The records of an archive in order. Raises ValueError where lengths or digests don't hold; responses may lack
+    the digest and the HTTP length, which are then filled in."""
     for member in _members(file):
         end = member.find(b"\r\n\r\n")
         version, *lines = member[:end].decode().split("\r\n")
@@ -90,11 +92,13 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         block = member[end + 4 : end + 4 + int(headers["content-length"])]
         if not version.startswith("WARC/") or member[end + 4 + int(headers["content-length"]) :] != b"\r\n\r\n":
             raise ValueError(f"a record's length is wrong: {headers.get('warc-record-id')}")
-        end = block.find(b"\r\n\r\n")
-        http, payload = _fields(block[:end].decode().split("\r\n")[1:]), bytes(block[end + 4 :])
+        http, payload = {}, bytes(block)
+        if headers.get("content-type", "").startswith("application/http"):
+            head, _, payload = payload.partition(b"\r\n\r\n")
+            http = _fields(head.decode("latin-1").split("\r\n")[1:])
         if headers["warc-type"] == "response":
             digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-            if digest != headers["warc-payload-digest"] or len(payload) != int(http["content-length"]):
+            if headers.setdefault("warc-payload-digest", digest) != digest or int(http.setdefault("content-length", str(len(payload)))) != len(payload):
                 raise ValueError(f"a payload doesn't match its digest: {headers['warc-record-id']}")
         yield Record(headers, http, payload)
 
@@ -110,21 +114,20 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     refers_to = F.when(F.col("page_id") < F.col("holder"), F.col("holder")).alias("refers_to")
     rows = rows.join(small(stored(repeated, "warc-repeated")), "digest", "left").select("page_id", "url", "payload", refers_to)
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, records = TaskContext.get(), 0
         name = f"pages-{task.partitionId():06d}-{task.taskAttemptId()}.warc.gz"
         files, path = shared_files(f"{folder}/archives")
         files.create_dir(path)
         with files.open_output_stream(f"{path}/{name}", compression=None) as archive:
-            for frame in frames:
-                frame = frame.astype({"page_id": "Int64", "refers_to": "Int64"})
-                for page_id, url, payload, holder in frame.itertuples(index=False):
-                    archive.write(page_record(*(None if pd.isna(x) else x for x in (page_id, url)), payload, None if pd.isna(holder) else holder))
-                records += len(frame)
+            for batch in batches:
+                for row in zip(*batch.columns):
+                    archive.write(page_record(*(value.as_py() for value in row)))
+                records += len(batch)
         if records:
-            yield pd.DataFrame({"name": [name], "records": [records]})
+            yield pa.RecordBatch.from_pydict({"name": [name], "records": [records]})
 
-    rows.mapInPandas(write, "name string, records long").write.parquet(f"{folder}/written")
+    rows.mapInArrow(write, "name string, records long").write.parquet(f"{folder}/written")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +139,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         value = (urn or "none").strip("<>").rpartition(":")[2]
         return None if value == "none" else int(value)
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for name in (names[k] for frame in frames for k in frame["id"]):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (names[k] for batch in batches for k in batch["id"].to_pylist()):
             files, path = shared_files(f"{folder}/archives/{name}")
             rows, size = [], 0
             with files.open_input_stream(path, compression=None) as archive:
@@ -149,15 +152,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     rows.append((*row, digest, kind, number(r.headers.get("warc-refers-to"))))
                     size += len(r.payload)
                     if size > _CHUNK * 8 or len(rows) == 5000:
-                        yield frame_of(rows)
+                        yield batch_of(rows)
                         rows, size = [], 0
-            yield frame_of(rows)
+            yield batch_of(rows)
 
-    def frame_of(rows: list[tuple]) -> pd.DataFrame:
-        columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-        return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], t) for k, t in enumerate(_READ_TYPES.values())], [*_READ_TYPES])
 
-    return spark.range(0, len(names), 1, max(1, len(names))).mapInPandas(read, _READ_SCHEMA)
+    return spark.range(0, len(names), 1, max(1, len(names))).mapInArrow(read, _READ_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
