@@ -1,9 +1,13 @@
 """License notices in documents, found with DataFrame functions only.
 
 Texts and templates (notices, file headers and whole license texts) become word shingles. A document holds a notice if some
-window over its text, as long as the template, has at least 0.8 of the template's shingles. The shingles of all templates are
-a fixed, short table that is broadcast; the places where a text has one of them are all that is gathered. A window with the
-most of them can always start at such a place, so these windows decide, and no match is lost.
+stretch of its text, as long as the template, has at least 0.8 of the template's shingles. Three steps find them:
+
+1. Shingles that no template has are dropped, by joining the short, fixed table of all templates' shingles.
+2. What is left is seen through overlapping windows, twice as long as the templates they are for, so that any stretch lies in
+   one. Windows and templates that share one of BANDS MinHash values make a candidate. Even in a window full of other licenses
+   a notice has a similarity of 0.19, and 32 bands of one value each miss that once in 800 times; alone, it has 0.8.
+3. For each candidate the best stretch is counted exactly, whatever the template's length.
 
 Notices of fewer words than a shingle must occur as they are. SPDX lines name their licenses themselves. Licenses with
 similar texts, such as two versions of one, can both be found; the containment is higher for the right one.
@@ -16,10 +20,10 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemart.llm.storage import documents
+from tidemart.llm.storage import documents, stored
 
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
@@ -93,6 +97,8 @@ SHORT_NOTICES = [("LicenseRef-All-Rights-Reserved", "All rights reserved")]
 #: Whole license texts, in files named by SPDX identifier.
 LICENSE_TEXTS = Path(__file__).with_name("license_texts")
 SHINGLE = 5
+#: MinHash values of each window and template.
+BANDS = 32
 _ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
 SPDX_LINE = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
 
@@ -120,26 +126,43 @@ def _stated(text: Column, short: list[tuple[str, str]]) -> Column:
     return F.array_compact(F.concat(F.array(F.lit(None).cast("string"), *named), ids))
 
 
-def _best_window(hits: Column, size: Column) -> Column:
-    """The most different shingles in any window of ``size`` places; ``hits``: (at, shingle), sorted."""
+def _bands() -> Column:
+    """The MinHash values of a group's shingles."""
+    return F.array(*[F.min(F.xxhash64("shingle", F.lit(k))) for k in range(BANDS)])
 
-    def different(part: Column) -> Column:
-        return F.size(F.array_distinct(F.transform(part, lambda h: h["shingle"])))
 
-    # One look covers the windows from ``step`` hits on; only for whole license texts are these more than one.
-    step = F.floor(size / 256).cast("int") + 1
+def _candidates(hits: DataFrame, members: DataFrame, containment: float) -> DataFrame:
+    """(row, template) where a window of the text and a template share a MinHash value. ``members`` has a row for each of
+    the templates' different shingles. Templates of similar lengths share their windows, of two times ``width``."""
+    templates = members.groupBy("template", "different", F.pow(2, F.ceil(F.log2("size"))).cast("int").alias("width")).agg(_bands().alias("bands"))
+    least = {r["width"]: r["least"] for r in templates.groupBy("width").agg(F.min("different").alias("least")).collect()}  # one for each power of two
+    if not least:
+        return hits.select("row", F.lit(0).alias("template")).limit(0)
+    windows = [F.struct(F.lit(w).alias("width"), (F.floor(F.col("at") / w) - k).alias("window"), F.lit(n * containment - 1e-6).alias("least")) for w, n in least.items() for k in (0, 1)]
+    seen = hits.select("row", "shingle", F.explode(F.array(*windows)).alias("w")).groupBy("row", "w").agg(_bands().alias("bands"), F.count(F.lit(1)).alias("n"))
+    seen = seen.where("n >= w.least").select("row", "w.width", F.posexplode("bands").alias("band", "value"))  # fewer can't hold any template
+    wanted = templates.select("template", "width", F.posexplode("bands").alias("band", "value"))
+    return seen.join(F.broadcast(wanted), ["width", "band", "value"]).select("row", "template").distinct()
 
-    def from_hit(i: Column) -> Column:
-        end = F.element_at(hits, F.least(i + step - 1, F.size(hits)))["at"] + size
-        return different(F.filter(F.slice(hits, i, size + step - 1), lambda h: h["at"] < end))
 
-    fits = F.element_at(hits, -1)["at"] - F.element_at(hits, 1)["at"] < size
-    return F.when(fits, different(hits)).otherwise(F.array_max(F.transform(F.sequence(F.lit(1), F.size(hits), step), from_hit)))
+def _most_in_a_stretch(found: DataFrame) -> DataFrame:
+    """For each (row, template) the most different shingles in any stretch of ``size`` places. A shingle counts for the
+    stretches that start after its last occurrence and reach it; the sum over all starts is highest at the best one."""
+    last = F.lag("at").over(Window.partitionBy("row", "template", "shingle").orderBy("at"))
+    counted = F.array(
+        F.struct(F.greatest(F.col("last") + 1, F.col("at") - F.col("size") + 1).alias("start"), F.lit(1).alias("change")),
+        F.struct((F.col("at") + 1).alias("start"), F.lit(-1).alias("change")),
+    )
+    keys = ["row", "doc_id", "template", "license", "different"]
+    starts = found.withColumn("last", last).select(*keys, F.explode(counted).alias("c")).groupBy(*keys, "c.start").agg(F.sum("c.change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("row", "template").orderBy("start"))
+    return starts.select(*keys, running.alias("most")).groupBy(*keys).agg(F.max("most").alias("most"))
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, containment: float = 0.8) -> DataFrame:
     """(doc_id, license, containment) for each license of which a document holds a notice, with the best containment.
-    Without ``notices`` (license, text), all known notices and license texts are looked for."""
+    Without ``notices`` (license, text), all known notices and license texts are looked for. NULL and empty texts hold none;
+    rows without a doc_id count as one document."""
     if notices is None:
         notices = [*NOTICES, *SHORT_NOTICES, *((f.stem, f.read_text("utf-8")) for f in sorted(LICENSE_TEXTS.glob("*.txt")))]
     short = [n for n in notices if len(re.findall(r"[^\W_]+", n[1])) < SHINGLE]
@@ -148,17 +171,15 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     # Exploding an array of one element makes Spark compute it once, not anew wherever it is used.
     templates = templates.select("template", "license", F.explode(F.array(_words(F.col("notice")))).alias("words"))
     templates = templates.select("template", "license", F.explode(F.array(_shingles(F.col("words")))).alias("shingles"))
-    places = templates.select("template", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    places = places.groupBy("shingle").agg(F.collect_list("template").alias("templates"))
-    sizes = templates.select("template", "license", F.size("shingles").alias("size"), F.size(F.array_distinct("shingles")).alias("different"))
+    size, different = F.size("shingles").alias("size"), F.size(F.array_distinct("shingles")).alias("different")
+    members = stored(templates.select("template", "license", size, different, F.explode(F.array_distinct("shingles")).alias("shingle")), "license-shingles")
 
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(F.array(_words(F.col("text")))).alias("words"))
-    hits = texts.select("doc_id", "row", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")).join(F.broadcast(places), "shingle")
-    hits = hits.select("doc_id", "row", F.explode("templates").alias("template"), F.struct("at", "shingle").alias("hit"))
-    gathered = hits.groupBy("row", "template").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list("hit")).alias("hits"))
-    likely = gathered.join(F.broadcast(sizes), "template").where(F.size(F.array_distinct("hits.shingle")) / F.col("different") >= containment)
-    share = _best_window(F.col("hits"), F.col("size")) / F.col("different")
-    verified = likely.select("doc_id", "license", F.explode(F.array(share)).alias("containment")).where(F.col("containment") >= containment)
+    hits = texts.select("doc_id", "row", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
+    hits = stored(hits.join(F.broadcast(members.select("shingle").distinct()), "shingle"), "license-hits")
+    found = hits.join(_candidates(hits, members, containment), "row").join(F.broadcast(members), ["template", "shingle"])
+    share = (F.col("most") / F.col("different")).alias("containment")
+    verified = _most_in_a_stretch(found).select("doc_id", "license", share).where(F.col("containment") >= containment)
 
     stated = docs.select("doc_id", F.explode(_stated(F.col("text"), short)).alias("license"), F.lit(1.0).alias("containment"))
     return verified.union(stated).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))
