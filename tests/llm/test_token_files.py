@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tidemart.llm.encoding import LONGEST_REMEMBERED, Encoder
 from tidemart.llm.token_files import read_token_files, write_token_files
 
 
@@ -23,3 +25,13 @@ def test_files_hold_every_document_in_order(spark, odd_docs, tokenizer_path, scr
 def test_no_documents(spark, odd_docs, tokenizer_path, scratch):
     write_token_files(odd_docs.limit(0), f"{scratch}/corpus", tokenizer_path)
     assert read_token_files(spark, f"{scratch}/corpus").count() == 0
+
+
+def test_remembered_words_are_bounded(tokenizer_path):
+    encoder = Encoder(tokenizer_path)
+    encoder.room = 50_000
+    texts = ["long" * 500_000, " ".join(f"w{k}x" for k in range(3000)), "a b c"]
+    for _ in range(2):
+        ids, ends = encoder.batch(pa.array(texts), 0)
+        assert [p[:-1].tolist() for p in np.split(ids, ends)[:-1]] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sum(len(k) + len(v) for k, v in encoder.known.items()) < 50_000 and max(map(len, encoder.known)) <= LONGEST_REMEMBERED

@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -22,8 +22,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: How byte-level BPE tokenizers split a text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words remembered by each Python worker: some 120 MB. Others are encoded each time.
-REMEMBERED = 600_000
+#: Bytes of memory for the words that each Python worker remembers. Others are encoded each time.
+REMEMBERED_BYTES = 80 << 20
+#: Longer pieces aren't remembered, and what an entry takes beside its characters and ids.
+LONGEST_REMEMBERED = 64
+_ENTRY_BYTES = 180
 #: Bytes of text encoded at once, longer single texts apart.
 SLICE_BYTES = 8 << 20
 
@@ -42,6 +45,7 @@ class Encoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.room = REMEMBERED_BYTES
         if self.by_piece:
             self.symbols = self._symbols()
             # A byte that UTF-8 never uses parts the pieces when many are encoded at once.
@@ -75,11 +79,18 @@ class Encoder:
         found = dict(zip(pieces, self._merge(pieces))) if pieces else {}
         for i, cut in zip(new, cuts):
             ids[i] = b"".join([self.known.get(p) or found[p] for p in cut]) if len(cut) > 1 else found[cut[0]] if cut else b""
-        if len(self.known) < REMEMBERED:
-            self.known.update(found)
-            self.known.update((texts[i], ids[i]) for i in new if len(texts[i]) < 64)
+        self._remember(found.items())
+        self._remember((texts[i], ids[i]) for i in new)
         return ids
 
+    def _remember(self, coded: Iterable[tuple[str, bytes]]) -> None:
+        for text, ids in coded:
+            if self.room <= 0:
+                return
+            if len(text) <= LONGEST_REMEMBERED and text not in self.known:
+                self.known[text] = ids
+                self.room -= _ENTRY_BYTES + len(text) + len(ids)
+
     def _cut(self, text: str) -> tuple[str, ...]:
         if text[:1] == " ":  # most words are letters, perhaps with a mark behind them
             if text[1:].isalpha():

@@ -226,7 +226,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             sizes = (pc.binary_length(batch.column("ids")).to_numpy() // 4).tolist()
             columns = (batch.column(c).to_pylist() for c in ("doc_id", "tail", "rank", "full", "ids"))
             rows = []
