@@ -43,7 +43,7 @@ CHANCE = 0.3
 NEIGHBOURS = 25
 BLOCK = 64
 #: Terms that a task counts before it passes the counts on.
-TERMS_IN_MEMORY = 500_000
+TERMS_IN_MEMORY = 100_000
 
 TermCounts = tuple[tuple[int, int], ...]
 
