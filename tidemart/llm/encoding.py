@@ -23,7 +23,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: How byte-level BPE tokenizers split a text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Bytes of memory for the words that each Python worker remembers. Others are encoded each time.
-REMEMBERED_BYTES = 80 << 20
+REMEMBERED_BYTES = 40 << 20
 #: Longer pieces aren't remembered, and what an entry takes beside its characters and ids.
 LONGEST_REMEMBERED = 64
 _ENTRY_BYTES = 180
