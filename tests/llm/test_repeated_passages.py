@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tidemart.llm.repeated_passages import LENGTH, remove_repeated_passages, repeats
@@ -64,3 +65,10 @@ def test_removal_matches_brute_force(spark, part_bytes):
 def test_odd_rows(spark, odd_docs):
     assert removed(odd_docs) == expected(odd_docs.collect())
     assert removed(odd_docs.limit(0)) == []
+
+
+def test_a_file_holds_few_parts(spark):
+    docs = spark.range(50, numPartitions=1).selectExpr("id AS doc_id", "repeat(char(65 + id % 26), 200) AS text")
+    files = [f.removeprefix("file://") for f in remove_repeated_passages(docs, 200).inputFiles() if "passages-parts" in f]
+    rows = [pq.read_metadata(f).num_rows for f in files]
+    assert sum(rows) == 50 and max(rows) <= 8

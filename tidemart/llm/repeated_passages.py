@@ -33,6 +33,8 @@ LENGTH = 100
 PIECE = 32
 #: Bytes of text in a part, unless one document has more.
 PART_BYTES = 2 << 20
+#: Parts in a file, all of which a task may hold in memory at once.
+FILE_PARTS = 8
 #: Bytes of text for each group of hashes.
 GROUP_BYTES = 4 << 20
 #: Largest reply to all parts that is broadcast; a larger one is joined by a shuffle.
@@ -308,7 +310,7 @@ def remove_repeated_passages(docs: DataFrame, part_bytes: int = PART_BYTES, grou
         F.col("doc_id").isNotNull().alias("known"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    parts = stored(texts.mapInPandas(lambda batches: as_parts(batches, part_bytes), PARTS), "passages-parts")
+    parts = stored(texts.mapInPandas(lambda batches: as_parts(batches, part_bytes), PARTS), "passages-parts", FILE_PARTS)
     buckets = 1 + (parts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

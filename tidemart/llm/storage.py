@@ -23,11 +23,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back: it is computed once, and the copy
-    outlives any executor."""
+    outlives any executor. Rows of several MB need a small ``rows_per_file`` (0: no limit), as Parquet
+    writes and reads at least a hundred rows of a file at once."""
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
