@@ -1,151 +1,50 @@
-"""Reports kept current from item arrivals with work proportional to each batch, not to history.
+"""Reports kept current from item arrivals, changing only what a batch's orders contribute.
 
 Each raw item row is first enriched with fixed reference data by stream-static joins: its order's
 purchase date, whether the order, its customer, the product and the seller exist, and the
-product's category. A stateful operator keyed by order_id then keeps, in Spark's checkpointed
-state store, the current best version of every item of the order (the version cleaning keeps).
-When a batch changes an order's items, the operator emits the order's old contribution with a
-minus sign and its new one with a plus sign, per category (items, money, and whether the order
-counts for the category) and per purchase day. ``foreachBatch`` adds the summed changes of a
-batch to the previous version of each report, so a late version replaces an earlier one exactly,
-and a batch replayed after a restart recomputes the same version.
-
-Only the per-order function runs in Python (Arrow batches, one group per changed order); all
-joins and sums stay in the JVM.
+product's category. ``foreachBatch`` then adds the batch to a log of item versions and compares,
+for the orders of the batch, the best version of every item (the one cleaning keeps) before and
+after it. The order's old contribution gets a minus sign and its new one a plus sign, per category
+(items, money, and whether the order counts for the category) and per purchase day. The summed
+changes are added to the previous version of each report, so a late version replaces an earlier
+one exactly. Log and reports are written by batch id: a batch replayed after a restart
+overwrites its own rows and recomputes the same version.
 """
 
 from __future__ import annotations
 
 import re
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemart import schemas
 from tidemart.plans import cleaning
 from tidemart.plans.cleaning import CleanTables
 from tidemart.session import shared_dir
 from tidemart.sources.tables import read_if_written
-from tidemart.streaming.upserts import BATCH, read_stream, start_query
-
-try:  # ship this module's per-order function by value, so workers need no installed package
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError, ValueError):
-    pass
+from tidemart.streaming.upserts import BATCH, ITEM_ORDER, read_stream, start_query
 
 UNKNOWN = "Unknown"
 
-_ITEM_FIELDS = ["order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value", "in_fact", "category"]
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_item_id", T.ArrayType(T.IntegerType())),
-        T.StructField("product_id", T.ArrayType(T.StringType())),
-        T.StructField("seller_id", T.ArrayType(T.StringType())),
-        T.StructField("shipping_limit_date", T.ArrayType(T.TimestampNTZType())),
-        T.StructField("price", T.ArrayType(T.StringType())),
-        T.StructField("freight_value", T.ArrayType(T.StringType())),
-        T.StructField("in_fact", T.ArrayType(T.BooleanType())),
-        T.StructField("category", T.ArrayType(T.StringType())),
-    ]
-)
-
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),  # 'category' or 'day'
-        T.StructField("product_category", T.StringType()),
-        T.StructField("purchase_date", T.DateType()),
-        T.StructField("d_orders", T.LongType()),
-        T.StructField("d_items", T.LongType()),
-        T.StructField("d_product_sales", T.DecimalType(28, 2)),
-        T.StructField("d_shipping", T.DecimalType(28, 2)),
-    ]
-)
-
-
-def _money(v) -> Decimal:
-    return Decimal(v) if v is not None else Decimal("0.00")
-
-
-def _rank_key(v: dict) -> tuple:
-    """Cleaning's order of versions: latest shipping limit, then product, seller, price, freight
-    ascending with NULLs first. Smaller sorts first."""
-
-    def asc(x):
-        return (0, 0) if x is None else (1, x)
-
+def item_changes(versions: DataFrame, batch_id: int) -> DataFrame:
+    """The items of the orders in a batch: as they were before it (``sign`` -1) and as they are after it (1)."""
+    orders = versions.where(F.col(BATCH) == batch_id).select("order_id").distinct()
+    known = ("purchase_date", "has_order", "in_fact", "category")  # the same for equal versions
+    version = F.struct(*[make().alias(name) for name, make in ITEM_ORDER], *known)
+    items = versions.join(orders, "order_id", "left_semi").groupBy("order_id", "order_item_id").agg(
+        F.min(F.when(F.col(BATCH) < batch_id, version)).alias("before"), F.min(version).alias("after")
+    )
+    both = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(name).alias("item")) for sign, name in ((-1, "before"), (1, "after"))])
+    money = [(F.coalesce(f"change.item.{c}", F.lit(0)) * F.col("change.sign")).cast("decimal(28,2)").alias(c) for c in ("price", "freight_value")]
     return (
-        -pd.Timestamp(v["shipping_limit_date"]).value,
-        asc(v["product_id"]),
-        asc(v["seller_id"]),
-        asc(None if v["price"] is None else Decimal(v["price"])),
-        asc(None if v["freight_value"] is None else Decimal(v["freight_value"])),
+        items.select("order_id", F.explode(both).alias("change"))
+        .where("change.item IS NOT NULL")
+        .select("order_id", "change.sign", *[f"change.item.{c}" for c in known], *money)
     )
 
 
-def _contribution(items: dict[int, dict]) -> tuple[dict, tuple[int, Decimal, Decimal]]:
-    """Per category (items, product sales, shipping) over fact items, and (items, sales) for the day."""
-    per_category: dict[str, list] = {}
-    day_items, day_sales = 0, Decimal("0.00")
-    for v in items.values():
-        price, freight = _money(v["price"]), _money(v["freight_value"])
-        day_items += 1
-        day_sales += price + freight
-        if v["in_fact"]:
-            acc = per_category.setdefault(v["category"], [0, Decimal("0.00"), Decimal("0.00")])
-            acc[0] += 1
-            acc[1] += price
-            acc[2] += freight
-    return per_category, (day_items, day_sales)
-
-
-def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (order_id,) = key
-    current: dict[int, dict] = {}
-    if state.exists:
-        saved = state.get
-        for row in zip(*saved):
-            v = dict(zip(_ITEM_FIELDS, row))
-            current[v["order_item_id"]] = v
-    purchase_date, has_order = None, False
-    before = dict(current)
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            purchase_date = rec["purchase_date"] if rec["purchase_date"] is not None else purchase_date
-            has_order = has_order or bool(rec["has_order"])
-            v = {f: rec[f] for f in _ITEM_FIELDS}
-            v["order_item_id"] = int(v["order_item_id"])
-            v["shipping_limit_date"] = pd.Timestamp(v["shipping_limit_date"]).to_pydatetime()
-            v["price"] = None if rec["price"] is None or pd.isna(rec["price"]) else str(rec["price"])
-            v["freight_value"] = None if rec["freight_value"] is None or pd.isna(rec["freight_value"]) else str(rec["freight_value"])
-            v["in_fact"] = bool(rec["in_fact"])
-            old = current.get(v["order_item_id"])
-            if old is None or _rank_key(v) < _rank_key(old):
-                current[v["order_item_id"]] = v
-    state.update(tuple([v[f] for v in current.values()] for f in _ITEM_FIELDS))
-    old_cat, (old_n, old_sales) = _contribution(before)
-    new_cat, (new_n, new_sales) = _contribution(current)
-    rows = []
-    for cat in set(old_cat) | set(new_cat):
-        o = old_cat.get(cat, [0, Decimal("0.00"), Decimal("0.00")])
-        n = new_cat.get(cat, [0, Decimal("0.00"), Decimal("0.00")])
-        d_orders = int(n[0] > 0) - int(o[0] > 0)
-        if d_orders or n != o:
-            rows.append(("category", cat, None, d_orders, n[0] - o[0], n[1] - o[1], n[2] - o[2]))
-    if has_order and (new_n != old_n or new_sales != old_sales):
-        rows.append(("day", None, purchase_date, 0, new_n - old_n, new_sales - old_sales, Decimal("0.00")))
-    yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
 def reference_lookups(static: CleanTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The fixed reference data the stream is joined to, prepared once and checkpointed.
 
@@ -221,15 +120,17 @@ def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> D
     return log.where(F.col(BATCH) == max(earlier)).drop(BATCH)
 
 
-def _apply(deltas: DataFrame, batch_id: int, out_dir: str) -> None:
-    spark = deltas.sparkSession
-    deltas = deltas.persist()
-    cat = deltas.where(F.col("kind") == "category").groupBy("product_category").agg(
-        F.sum("d_orders").alias("d_orders"),
-        F.sum("d_items").alias("d_items"),
-        F.sum("d_product_sales").alias("d_ps"),
-        F.sum("d_shipping").alias("d_sh"),
+def _apply(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{out_dir}/versions/{BATCH}={batch_id}")
+    changes = item_changes(spark.read.parquet(f"{out_dir}/versions"), batch_id).persist()
+    by_order = changes.where("in_fact").groupBy("order_id", F.col("category").alias("product_category")).agg(
+        (F.max(F.when(F.col("sign") > 0, 1).otherwise(0)) - F.max(F.when(F.col("sign") < 0, 1).otherwise(0))).alias("d_orders"),
+        F.sum("sign").alias("d_items"),
+        F.sum("price").alias("d_ps"),
+        F.sum("freight_value").alias("d_sh"),
     )
+    cat = by_order.groupBy("product_category").agg(*[F.sum(c).alias(c) for c in ("d_orders", "d_items", "d_ps", "d_sh")])
     prev = _previous(spark, f"{out_dir}/report", batch_id, REPORT_SCHEMA)
     zero = F.lit(0)
     merged = prev.join(cat, "product_category", "full_outer").select(
@@ -243,8 +144,8 @@ def _apply(deltas: DataFrame, batch_id: int, out_dir: str) -> None:
         "total_sales", (F.col("product_sales") + F.col("shipping_revenue")).cast("decimal(28,2)")
     )
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/{BATCH}={batch_id}")
-    day = deltas.where(F.col("kind") == "day").groupBy("purchase_date").agg(
-        F.sum("d_items").alias("d_items"), F.sum("d_product_sales").alias("d_sales")
+    day = changes.where("has_order").groupBy("purchase_date").agg(
+        F.sum("sign").alias("d_items"), F.sum(F.col("price") + F.col("freight_value")).alias("d_sales")
     )
     prev_day = _previous(spark, f"{out_dir}/daily", batch_id, DAILY_SCHEMA)
     days = prev_day.join(day, "purchase_date", "full_outer").select(
@@ -253,7 +154,7 @@ def _apply(deltas: DataFrame, batch_id: int, out_dir: str) -> None:
         (F.coalesce("sales", zero) + F.coalesce("d_sales", zero)).cast("decimal(29,2)").alias("sales"),
     )
     days.where(F.col("items_sold") > 0).write.mode("overwrite").parquet(f"{out_dir}/daily/{BATCH}={batch_id}")
-    deltas.unpersist()
+    changes.unpersist()
 
 
 def start_sales_reports(
@@ -268,11 +169,8 @@ def start_sales_reports(
 ) -> StreamingQuery:
     """Keeps the category sales report and daily item sales current as item rows arrive."""
     items = enriched_items(read_stream(spark, source_dir, schemas.ORDER_ITEMS, files_per_batch), static)
-    deltas = items.groupBy("order_id").applyInPandasWithState(
-        _changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     writer = (
-        deltas.writeStream.queryName("sales_reports")
+        items.writeStream.queryName("sales_reports")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _apply(df, batch_id, out_dir))
