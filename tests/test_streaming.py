@@ -115,7 +115,7 @@ def test_incremental_reports_follow_late_versions(spark, scratch):
         _items(spark, rows).coalesce(1).write.mode("append").parquet(source)
         query = incremental.start_sales_reports(spark, source, static, out, ckpt, files_per_batch=1)
         _drain(query)
-        assert "Pandas" not in query._jsq.explainInternal(False)  # a Python call for each order takes hours over millions
+        assert "Pandas" not in query._jsq.explainInternal(False)  # no Python call for each order
     all_items = cleaning.clean_order_items_table(_items(spark, [r for b in batches for r in b]))
     clean = cleaning.CleanTables(**{**static.__dict__, "order_items": all_items})
     want = sorted(tuple(r) for r in reports.category_sales(warehouse.sales_rows(clean)).collect())
