@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.operators.sequences import rank_by_histogram
@@ -70,15 +70,43 @@ def rfm_scores(history: DataFrame) -> DataFrame:
     return scored.select("customer_unique_id", "recency_days", "order_count", "total_spent", *values)
 
 
+def _with_marks(rows: DataFrame, key: str, columns: list[str], prefix: str) -> DataFrame:
+    """Adds a column ``<prefix><k>`` for every choice of ``columns``, where bit k stands for a column left out. It is 1
+    on one row for each key and combination of the chosen values, else 0, so its sum is a distinct count of keys.
+    Rows must differ in key or columns."""
+    marks = {f"{prefix}0": F.lit(1)}
+    for k in range(1, 1 << len(columns)):
+        chosen = [c for bit, c in enumerate(columns) if not k >> bit & 1]
+        place = F.row_number().over(Window.partitionBy(key, *chosen).orderBy(*[c for c in columns if c not in chosen]))
+        marks[f"{prefix}{k}"] = (place == 1).cast("int")
+    return rows.withColumns(marks)
+
+
 def cube_of_sales(sales: DataFrame) -> DataFrame:
     """Sales for every combination of month, category, customer state and seller state, and all subtotals, where
-    a column that isn't told apart is NULL. Rows of one order and combination are summed before they are multiplied."""
+    a column that isn't told apart is NULL.
+
+    An order has one month and customer, and a customer one state. Orders and customers are marked once for each
+    combination of their other values, so distinct counts become sums: rows are added up per cell before they are
+    multiplied, and no id is."""
     month = F.trunc(F.to_date("order_purchase_timestamp"), "month").alias(CUBE[0])
     cells = [month, F.coalesce("product_category_name", F.lit("Unknown")).alias(CUBE[1]), *CUBE[2:]]
-    orders = sales.groupBy(*cells, "order_id", "customer_id").agg(F.count(F.lit(1)).alias("items"), F.sum("total_price").alias("sales"))
-    return orders.cube(*CUBE).agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+    in_order, of_customer = [CUBE[1], CUBE[3]], [CUBE[0], CUBE[1], CUBE[3]]
+    lines = sales.groupBy("order_id", "customer_id", *cells).agg(F.count(F.lit(1)).alias("items"), F.sum("total_price").alias("sales"))
+    lines = _with_marks(lines, "order_id", in_order, "_order")
+    added = ["items", "sales", *[f"_order{k}" for k in range(4)]]
+    bought = lines.groupBy("customer_id", *CUBE).agg(*[F.sum(c).alias(c) for c in added])
+    added += [f"_customer{k}" for k in range(8)]
+    totals = _with_marks(bought, "customer_id", of_customer, "_customer").groupBy(*CUBE).agg(*[F.sum(c).alias(c) for c in added])
+
+    def distinct(columns: list[str], prefix: str) -> Column:
+        left_out = sum((F.grouping(c).cast("int") * (1 << bit) for bit, c in enumerate(columns)), F.lit(0))
+        sums = F.array(*[F.sum(f"{prefix}{k}") for k in range(1 << len(columns))])
+        return F.get(sums, left_out)
+
+    return totals.cube(*CUBE).agg(
+        distinct(in_order, "_order").alias("order_count"),
+        distinct(of_customer, "_customer").alias("customer_count"),
         F.sum("items").alias("item_count"),
         F.sum("sales").cast("decimal(28,2)").alias("total_sales"),
     )
