@@ -14,6 +14,7 @@ overwrites its own rows and recomputes the same version.
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,15 @@ def item_changes(versions: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def reference_lookups(static: CleanTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+class Lookups(NamedTuple):
+    """The fixed reference data that item rows are joined to."""
+
+    orders: DataFrame
+    products: DataFrame
+    sellers: DataFrame
+
+
+def reference_lookups(static: CleanTables) -> Lookups:
     """The fixed reference data the stream is joined to, prepared once and checkpointed.
 
     Orders come with their purchase date and whether their customer exists; products with their
@@ -69,13 +78,13 @@ def reference_lookups(static: CleanTables) -> tuple[DataFrame, DataFrame, DataFr
         "product_id", F.coalesce("product_category_name", F.lit(UNKNOWN)).alias("category"), F.lit(True).alias("_has_product")
     ).checkpoint(eager=True)
     sellers = static.sellers.select("seller_id", F.lit(True).alias("_has_seller")).checkpoint(eager=True)
-    return orders, products, sellers
+    return Lookups(orders, products, sellers)
 
 
-def enriched_items(stream: DataFrame, static: CleanTables) -> DataFrame:
+def enriched_items(stream: DataFrame, static: CleanTables | Lookups) -> DataFrame:
     """Raw item rows passing cleaning's required filter, with their order's purchase date, fact
     membership of this version and category (stream-static joins to the prepared lookups)."""
-    orders, products, sellers = reference_lookups(static)
+    orders, products, sellers = static if isinstance(static, Lookups) else reference_lookups(static)
     rows = stream.where(cleaning.required_filter(schemas.ORDER_ITEMS))
     joined = rows.join(orders, "order_id", "left").join(products, "product_id", "left").join(sellers, "seller_id", "left")
     in_fact = (
@@ -112,11 +121,9 @@ def _versions(log: DataFrame) -> list[int]:
 def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """The report version written by the latest batch before ``batch_id`` (empty if none)."""
     log = read_if_written(spark.read, folder)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    earlier = [v for v in _versions(log) if v < batch_id]
+    earlier = [v for v in _versions(log) if v < batch_id] if log is not None else []
     if not earlier:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
     return log.where(F.col(BATCH) == max(earlier)).drop(BATCH)
 
 
@@ -160,14 +167,17 @@ def _apply(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def start_sales_reports(
     spark: SparkSession,
     source_dir: str,
-    static: CleanTables,
+    static: CleanTables | Lookups,
     out_dir: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keeps the category sales report and daily item sales current as item rows arrive."""
+    """Keeps the category sales report and daily item sales current as item rows arrive.
+
+    An application that stops and restarts the stream can pass the ``reference_lookups`` that it made before, so
+    orders, customers, products and sellers aren't cleaned again."""
     items = enriched_items(read_stream(spark, source_dir, schemas.ORDER_ITEMS, files_per_batch), static)
     writer = (
         items.writeStream.queryName("sales_reports")
