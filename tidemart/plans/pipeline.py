@@ -106,8 +106,8 @@ def build_clean_layer(lake: Lake, raw: RawTables, staged_reviews: DataFrame | No
     # Quarantine listings for the data owners: keys arriving more than once, and review values
     # that were present as text but could not be typed.
     quarantine = {
-        "key_conflicts": quality.key_conflicts(raw),
-        "review_parse_rejects": quality.review_rejects(raw.order_reviews),
+        "key_conflicts": lambda: quality.key_conflicts(raw),
+        "review_parse_rejects": lambda: quality.review_rejects(raw.order_reviews),
     }
 
     def publish_clean(name: str, df: DataFrame) -> str:
@@ -119,7 +119,7 @@ def build_clean_layer(lake: Lake, raw: RawTables, staged_reviews: DataFrame | No
             raise PublishError(f"{name}: not published: {problems or exc}") from exc
 
     jobs = {("core", n): (lambda n=n, df=df: publish_clean(n, df)) for n, df in clean.by_name().items()}
-    jobs.update({("quarantine", n): (lambda n=n, df=df: lake.write("quarantine", n, df, run)) for n, df in quarantine.items()})
+    jobs.update({("quarantine", n): (lambda n=n, rows=rows: lake.write("quarantine", n, rows(), run)) for n, rows in quarantine.items()})
     written = run_concurrently(jobs)
     changes: dict = {"core": {}, "quarantine": {}}
     for (layer, name), path in written.items():

@@ -17,6 +17,7 @@ from tidemart.operators.checks import null_counts, over_length_counts, repeated_
 from tidemart.plans import cleaning, warehouse
 from tidemart.plans.cleaning import CleanTables
 from tidemart.plans.sqltext import with_ctes
+from tidemart.session import checkpointed
 from tidemart.sources.tables import RawTables, read_all
 
 
@@ -96,15 +97,33 @@ def drop_counts(raw: RawTables) -> DataFrame:
     return union_all(parts)
 
 
+#: Repeated keys of a table that are broadcast at most; beyond it the join shuffles.
+BROADCAST_KEYS = 1_000_000
+
+
 def key_conflicts(raw: RawTables) -> DataFrame:
-    """Keys held by two or more rows passing the required filter: rows and distinct versions."""
-    staged = cleaning.stage_reviews(raw.order_reviews)
+    """Keys held by two or more rows passing the required filter: rows and distinct versions.
+
+    Most keys occur once. So the keys are first counted by their hashes alone, and whole rows are compared
+    only where a hash repeats. Keys that merely share a hash are told apart then.
+    """
+    tables = _filtered(raw, cleaning.stage_reviews(raw.order_reviews))
+    hashed = {name: df.withColumn("_hash", F.xxhash64(*schemas.BY_RAW_NAME[name].key)) for name, df in tables.items()}
+    repeated = checkpointed(
+        union_all([df.groupBy("_hash").count().where("count > 1").select("_hash", F.lit(name).alias("table_name")) for name, df in hashed.items()])
+    )
+    sizes = {r["table_name"]: r["count"] for r in repeated.groupBy("table_name").count().collect()}
     parts = []
-    for name, df in _filtered(raw, staged).items():
+    for name, df in tables.items():
         key = schemas.BY_RAW_NAME[name].key
         version = F.struct(*[F.col(c) for c in df.columns])
+        hashes = repeated.where(F.col("table_name") == name).select("_hash")
+        if sizes.get(name, 0) <= BROADCAST_KEYS:
+            hashes = F.broadcast(hashes)
         parts.append(
-            df.groupBy(*key)
+            hashed[name]
+            .join(hashes, "_hash", "left_semi")
+            .groupBy(*key)
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(version).alias("version_count"))
             .where(F.col("row_count") > 1)
             .select(F.lit(name).alias("table_name"), key_text(*key).alias("key_text"), "row_count", "version_count")
