@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -46,6 +47,19 @@ def test_recall_at_the_greatest_distance(kind):
     assert sum(found.values()) >= 0.98 * sum(tried.values()) and all(found[n] >= 0.95 * tried[n] for n in tried), found
 
 
+def test_memory_does_not_grow_with_the_number_of_texts():
+    draw = random.Random(5)
+    item = " ".join(made_up(draw, 20))
+    texts = [" ".join([*made_up(draw, 2000), item if k % 50 == 0 else ""]) for k in range(1000)]
+    index = BenchmarkIndex([(7, item)], 0.8)
+    tracemalloc.start()
+    found = index.matches(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[7] if k % 50 == 0 else [] for k in range(1000)]
+    assert peak < 3 * sum(map(len, texts)), peak
+
+
 def test_odd_rows(spark, odd_docs):
     schema = "item_id long, text string, doc_id long"
     benchmark = spark.createDataFrame([(1, "Spam, and eggs spam and", 1), (2, None, 1), (None, "same", 1), (3, "", 1), (3, "été 東京", 1), (1, "Spam, and eggs spam and", 2)], schema)

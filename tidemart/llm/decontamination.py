@@ -25,6 +25,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,8 @@ TABLES_PER_WORD = 3
 LEAST_TABLES = 24
 #: Windows embedded at a time.
 WINDOWS = 256
+#: Characters of text split into words at a time, longer single texts apart. Words take some ten times the memory of their text.
+SPLIT_AT_ONCE = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,6 +144,13 @@ class BenchmarkIndex:
 
     def matches(self, texts: list[str | None]) -> list[list[int]]:
         """For each text, the ids of the items that it holds."""
+        parts = (np.cumsum([len(t or "") for t in texts], dtype=np.int64) // SPLIT_AT_ONCE).tolist()
+        found: list[list[int]] = []
+        for _, part in groupby(zip(parts, texts), lambda numbered: numbered[0]):
+            found += self._matches([text for _, text in part])
+        return found
+
+    def _matches(self, texts: list[str | None]) -> list[list[int]]:
         split, by_size = [WORD.findall((t or "").lower()) for t in texts], defaultdict(list)
         for doc, words in enumerate(split):
             hashed = _hashes(words)
