@@ -25,6 +25,12 @@ def repeated_keys(df: DataFrame, key: Sequence[str], table_name: str) -> DataFra
     )
 
 
+def has_repeated_keys(df: DataFrame, key: Sequence[str]) -> bool:
+    """Whether two or more rows share a key. Hashes are counted first, and keys only compared if a hash repeats."""
+    hashes = df.groupBy(F.xxhash64(*key).alias("hash")).count().where("count > 1")
+    return not hashes.isEmpty() and not repeated_keys(df, key, "").isEmpty()
+
+
 def null_counts(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
     """(table_name, column_name, null_count) for each column, zero counts included, in one pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

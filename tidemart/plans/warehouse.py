@@ -95,16 +95,13 @@ def extend_dimension(existing: DataFrame, members: DataFrame, natural_key: str,
 
 # --- fact -----------------------------------------------------------------------------------------
 
+#: Members of a dimension whose keys are broadcast at most; with more, the items are shuffled to them.
+BROADCAST_MEMBERS = 1_000_000
 
-def _items_with_orders(clean: CleanTables) -> DataFrame:
-    orders = clean.orders.select(
-        "order_id",
-        "customer_id",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-    )
-    return clean.order_items.join(orders, "order_id", "inner")
+
+def small_lookup(keys: DataFrame) -> DataFrame:
+    """Marks the keys of a stored dimension for broadcasting if there are few enough."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_MEMBERS else keys
 
 
 def with_measures(df: DataFrame) -> DataFrame:
@@ -136,12 +133,16 @@ FACT_COLUMNS = FACT_SCHEMA.names
 
 
 def fact_rows(clean: CleanTables, dim_customers: DataFrame, dim_products: DataFrame, dim_sellers: DataFrame) -> DataFrame:
-    """Fact rows without their own surrogate key: items joined to order and the three dimensions."""
+    """Fact rows without their own surrogate key: items joined to order and the three dimensions.
+
+    Orders take their customer's key before they meet the items, whose rows are wider and more.
+    """
+    orders = clean.orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date")
+    placed = orders.join(dim_customers.select("customer_id", "customer_key"), "customer_id", "inner").drop("customer_id")
     joined = (
-        _items_with_orders(clean)
-        .join(dim_customers.select("customer_id", "customer_key"), "customer_id", "inner")
-        .join(dim_products.select("product_id", "product_key"), "product_id", "inner")
-        .join(dim_sellers.select("seller_id", "seller_key"), "seller_id", "inner")
+        clean.order_items.join(small_lookup(dim_products.select("product_id", "product_key")), "product_id", "inner")
+        .join(small_lookup(dim_sellers.select("seller_id", "seller_key")), "seller_id", "inner")
+        .join(placed, "order_id", "inner")
     )
     return with_measures(joined).select(*FACT_COLUMNS[1:])
 
@@ -187,6 +188,18 @@ def build_warehouse(clean: CleanTables) -> Warehouse:
     )
 
 
+def with_fact_keys(incoming: DataFrame, existing: DataFrame, last_key: int) -> DataFrame:
+    """Adds ``order_item_key`` to fact rows: that of the existing row with the same natural key, or else a new one after
+    ``last_key``, in natural-key order."""
+    natural = ["order_id", "order_item_id"]
+    old_keys = existing.select(*natural, "order_item_key")
+    matched = incoming.join(old_keys, natural, "inner")
+    fresh = incoming.join(old_keys.select(*natural), natural, "left_anti")
+    numbered = with_dense_key(fresh, natural, "_local", "bigint")
+    numbered = numbered.withColumn("order_item_key", F.col("_local") + F.lit(last_key)).drop("_local")
+    return matched.unionByName(numbered)
+
+
 def merge_fact(existing: DataFrame, incoming: DataFrame, batch_keys: DataFrame | None = None, last_key: int | None = None) -> DataFrame:
     """Upserts fact rows (without ``order_item_key``) into a keyed fact, keeping existing keys.
 
@@ -200,13 +213,8 @@ def merge_fact(existing: DataFrame, incoming: DataFrame, batch_keys: DataFrame |
     natural = ["order_id", "order_item_id"]
     touched = (batch_keys if batch_keys is not None else incoming).select(*natural)
     kept = existing.join(touched, natural, "left_anti")
-    old_keys = existing.select(*natural, "order_item_key")
-    matched = incoming.join(old_keys, natural, "inner")
-    fresh = incoming.join(old_keys.select(*natural), natural, "left_anti")
     top = largest_key(existing, "order_item_key") if last_key is None else last_key
-    numbered = with_dense_key(fresh, natural, "_local", "bigint")
-    numbered = numbered.withColumn("order_item_key", F.col("_local") + F.lit(top)).drop("_local")
-    return kept.select(*FACT_COLUMNS).unionByName(matched.select(*FACT_COLUMNS)).unionByName(numbered.select(*FACT_COLUMNS))
+    return kept.select(*FACT_COLUMNS).unionByName(with_fact_keys(incoming, existing, top).select(*FACT_COLUMNS))
 
 
 def foreign_key_report(wh: Warehouse) -> DataFrame:
