@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemart import schemas
-from tidemart.operators.checks import repeated_keys, union_all
+from tidemart.operators.checks import has_repeated_keys, union_all
 from tidemart.operators.dedup import keep_first_per_key
 from tidemart.plans import cleaning, measures, warehouse
 from tidemart.plans.pipeline import lake_for
@@ -171,32 +171,32 @@ def merge_deliveries(lake: Lake, batch: Mapping[str, DataFrame]) -> DataFrame:
     best = cleaning.items_best_versions(_as_sent(lake.read(stored_items, read)).unionByName(new_items))
     best = best.withColumns({sent: F.col(c) for c, sent in _SENT.items()})
     items = cleaning.guarded(cleaning.items_with_defaults(best, *_SENT.values()), schemas.ORDER_ITEMS)
+    # Orders take their customer's key before they meet the items, whose rows are wider and more.
+    keyed_orders = orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date").join(members["dim_customers"], "customer_id", "left").drop("customer_id")
     placed = (
-        items.join(orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date"), "order_id", "left")
-        .join(members["dim_customers"], "customer_id", "left")
-        .join(members["dim_products"], "product_id", "left")
-        .join(members["dim_sellers"], "seller_id", "left")
+        items.join(warehouse.small_lookup(members["dim_products"]), "product_id", "left")
+        .join(warehouse.small_lookup(members["dim_sellers"]), "seller_id", "left")
+        .join(keyed_orders, "order_id", "left")
     )
     arrived = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull() & F.col("seller_key").isNotNull()
     placed = checkpointed(placed.withColumn("month", F.when(arrived, _month()).otherwise(F.lit(WAITING))))
     columns = [*schemas.ORDER_ITEMS.columns, *_SENT.values()]
     item_parts = lake.write_parts("core", "order_items", placed.select(*columns, "month"), run, "month")
     core["order_items"] = state.others("core", "order_items", read) | item_parts
-    projection = measures.measures_materialized(placed, "month")
-    core["item_measures_materialized"] = state.others("core", "item_measures_materialized", read) | lake.write_parts("core", "item_measures_materialized", projection, run, "month")
+    projection = measures.measures_materialized(lake.written_parts("core", "order_items", run, "month"), "month")
+    projected = lake.write_parts("core", "item_measures_materialized", projection, run, "month", dealt=True)
+    core["item_measures_materialized"] = state.others("core", "item_measures_materialized", read) | projected
 
-    complete = warehouse.with_measures(placed.where(F.col("month") != WAITING))
-    fact = warehouse.merge_fact(
-        lake.read(stored_fact, read), complete.select(*warehouse.FACT_COLUMNS[1:]), lake.read(stored_fact, read), warehouse.largest_key(lake.read(stored_fact), "order_item_key")
-    )
-    fact = fact.join(orders.select("order_id", _month().alias("month")), "order_id")
+    # The months' items were all placed anew, so their fact rows are replaced as a whole and only lend their keys.
+    complete = warehouse.with_measures(placed.where(F.col("month") != WAITING)).select(*warehouse.FACT_COLUMNS[1:], "month")
+    fact = warehouse.with_fact_keys(complete, lake.read(stored_fact, read), warehouse.largest_key(lake.read(stored_fact), "order_item_key"))
     fact_parts = lake.write_parts("mart", "fact_order_items", fact.select(*warehouse.FACT_COLUMNS, "month"), run, "month")
     mart["fact_order_items"] = state.others("mart", "fact_order_items", read) | fact_parts
     everything = lake.read(Published(orders.schema.json(), core["orders"]))
     mart["dim_date"] = lake.write("mart", "dim_date", warehouse.date_dimension(everything), run)
 
     written = lake.read(Published(warehouse.FACT_SCHEMA.json(), fact_parts))
-    if not repeated_keys(written, schemas.ORDER_ITEMS.key, "fact_order_items").isEmpty():
+    if has_repeated_keys(written, schemas.ORDER_ITEMS.key):
         raise PublishError("fact_order_items: repeated (order_id, order_item_id) after merge: not published")
     lake.publish({"core": core, "mart": mart}, run)
     return lake.table("mart", "fact_order_items")
