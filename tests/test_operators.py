@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidemart.operators.checks import has_repeated_keys
 from tidemart.operators.dedup import distinct_unique, keep_first_per_key
 from tidemart.operators.guards import guard_max_lengths
 from tidemart.operators.keys import with_dense_key
 from tidemart.operators.update import update_from, update_stored
-from tidemart.plans import analytics, warehouse
+from tidemart.plans import analytics, measures, warehouse
 from tidemart.sources.lake import Lake
 
 
@@ -160,3 +162,28 @@ def test_stored_update_writes_only_parts_that_change(spark, scratch):
     assert {label for label in after if after[label] != before[label]} == {"a"}  # in c the value was right already
     update_stored(lake, "core", "items", source, ["id"], {"days": "d"})
     assert lake.current_paths("core")["items"] == after
+
+
+def test_stored_ids_take_about_half_their_length(spark, scratch):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id"))  # made up for the test
+    path = Lake(spark, scratch).write("core", "orders", ids.coalesce(1), "1")
+    assert spark.read.parquet(path).distinct().count() == 20_000
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 24 * 20_000
+
+
+def test_repeated_keys_are_found_by_their_hashes(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1)], "order_id string, order_item_id int")
+    assert not has_repeated_keys(rows, ["order_id", "order_item_id"])
+    assert has_repeated_keys(rows, ["order_id"])
+    assert not has_repeated_keys(rows.limit(0), ["order_id"])
+
+
+def test_widened_items_give_the_measures_view(spark):
+    day = "timestamp_ntz'2018-01-0%d 10:00:00'"
+    items = spark.sql(f"select o as order_id, 1 as order_item_id, 'p' as product_id, 's' as seller_id, {day % 1} as shipping_limit_date, 5.00BD as price, 1.50BD as freight_value from values ('a'), ('b') as t(o)")
+    orders = spark.sql(f"select 'a' as order_id, {day % 1} as order_purchase_timestamp, {day % 4} as order_delivered_customer_date")
+    payments = spark.createDataFrame([("a", 2), ("a", 1)], "order_id string, payment_installments int")
+    view = measures.measures_view(items, orders, payments)
+    widened = measures.view_of_widened(measures.measures_in_place(items, orders, payments))
+    assert widened.columns == view.columns and sorted(widened.collect()) == sorted(view.collect())
+    assert {(r.order_id, r.delivery_time_days, r.payment_count) for r in widened.collect()} == {("a", 3, 3), ("b", None, None)}
