@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tidemart.llm.encoding import LONGEST_REMEMBERED, Encoder
+from tidemart.llm.encoding import LONGEST_REMEMBERED, Encoder, slices
 from tidemart.llm.token_files import read_token_files, write_token_files
 
 
@@ -35,3 +37,19 @@ def test_remembered_words_are_bounded(tokenizer_path):
         ids, ends = encoder.batch(pa.array(texts), 0)
         assert [p[:-1].tolist() for p in np.split(ids, ends)[:-1]] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert sum(len(k) + len(v) for k, v in encoder.known.items()) < 50_000 and max(map(len, encoder.known)) <= LONGEST_REMEMBERED
+
+
+def test_memory_does_not_grow_with_a_batch(tokenizer_path):
+    encoder = Encoder(tokenizer_path)
+    encoder.room = 0
+    texts = [" ".join(f"w{k}" for k in range(3000)) for _ in range(600)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    assert batch.nbytes > 8 << 20
+    tracemalloc.start()
+    try:
+        documents = sum(len(encoder.batch(part["text"], 0)[1]) for part in slices(iter([batch]), "text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert documents == len(texts)
+    assert peak < 50 << 20

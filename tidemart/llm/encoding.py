@@ -27,8 +27,8 @@ REMEMBERED_BYTES = 40 << 20
 #: Longer pieces aren't remembered, and what an entry takes beside its characters and ids.
 LONGEST_REMEMBERED = 64
 _ENTRY_BYTES = 180
-#: Bytes of text encoded at once, longer single texts apart.
-SLICE_BYTES = 8 << 20
+#: Bytes of text encoded at once, longer single texts apart. Encoding takes many times as much memory.
+SLICE_BYTES = 2 << 20
 
 
 class Encoder:
@@ -136,7 +136,8 @@ def encoder(path: str) -> Encoder:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows whose texts hold some SLICE_BYTES together."""
+    """Cuts batches into runs of rows whose texts hold some SLICE_BYTES together. At the end, memory that Arrow keeps
+    for more batches is given back, as Spark's Python workers live on between tasks."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
@@ -144,3 +145,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
